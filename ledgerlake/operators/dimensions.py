@@ -282,3 +282,30 @@ def interval_problems(current: DataFrame, hist: DataFrame, spec: DimSpec) -> Dat
             .select(F.lit(spec.name).alias("dimension"), "key_value", "start_date", "end_date",
                     problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
+
+
+# Reference SQL (DuckDB) for the stored timelines and the as-of view.
+def timeline_sql(spec: DimSpec) -> str:
+    """The timeline of one dimension: history rows plus open current rows."""
+    cols = ", ".join([spec.key, *spec.attrs])
+    return f"""
+SELECT {cols}, start_date, end_date, FALSE AS is_current FROM {spec.history_table}
+UNION ALL
+SELECT {cols}, COALESCE(update_dt, create_dt) AS start_date, CAST(NULL AS TIMESTAMP) AS end_date,
+       TRUE AS is_current FROM {spec.current_table}
+"""
+
+
+def as_of_sql(spec: DimSpec, t: str) -> str:
+    """The dimension as it stood at instant ``t`` ('YYYY-MM-DD HH:MM:SS')."""
+    attrs = ", ".join(spec.attrs)
+    return f"""
+WITH tl AS ({timeline_sql(spec)}),
+live AS (SELECT * FROM tl WHERE start_date <= TIMESTAMP '{t}'
+         AND (end_date IS NULL OR TIMESTAMP '{t}' < end_date))
+SELECT {spec.key}, {attrs}, start_date, end_date,
+       CAST(COUNT(*) OVER (PARTITION BY {spec.key}) AS INTEGER) AS versions_in_force
+FROM live
+QUALIFY ROW_NUMBER() OVER (PARTITION BY {spec.key}
+        ORDER BY start_date DESC, is_current DESC, end_date IS NULL DESC, end_date DESC) = 1
+"""

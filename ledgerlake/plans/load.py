@@ -67,13 +67,15 @@ class LoadPlan:
 
 
 def plan_load(typed: DataFrame, state: WarehouseState,
-              staged: DataFrame | None = None) -> LoadPlan:
+              staged: DataFrame | None = None,
+              classified: DataFrame | None = None) -> LoadPlan:
     """Plan one load of conformed rows onto ``state``.
 
-    ``staged`` may be passed in when the staging set has already been
-    written, so that every later output starts from the stored table.
+    ``classified`` and ``staged`` may be passed in when they have already
+    been written, so that every later output starts from stored tables.
     """
-    classified = inc.classify(typed, state.fact, state.meta)
+    if classified is None:
+        classified = inc.classify(typed, state.fact, state.meta)
     if staged is None:
         staged = inc.stage(classified)
     plan = LoadPlan(

@@ -66,12 +66,13 @@ def stage_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_plan(spark: SparkSession, folder: str):
-    """A single load whose staging table is written first."""
+    """A single load whose classification and staging table are written first."""
     state = ld.read_state(spark, folder)
     typed = _landed(spark, folder)
-    first = ld.plan_load(typed, state)
-    staged = persist_table(first.staged, new_work_dir(spark, "stg_increment"))
-    return state, ld.plan_load(typed, state, staged=staged)
+    classified = persist_table(inc.classify(typed, state.fact, state.meta),
+                               new_work_dir(spark, "classified"))
+    staged = persist_table(inc.stage(classified), new_work_dir(spark, "stg_increment"))
+    return state, ld.plan_load(typed, state, staged=staged, classified=classified)
 
 
 def increment_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,12 +145,16 @@ history_terminals = _history(TERMINALS)
 
 
 def fraud_report(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
-    """Report rows of the whole feed as one load, appended to a report table."""
-    state, plan = _staged_plan(spark, folder)
-    new = ld.state_after(state, plan)
-    rows = ld.report_for_load(state, new, plan.fact_new, run_ts or ld.run_ts_now(),
-                              old_mark=state.mark_value())
-    return persist_table(rows, new_work_dir(spark, "report"))
+    """Report rows of the whole feed as one load onto the given state.
+
+    The load runs as a load of the cycle (landing, staging, fact,
+    dimensions, history, report, mark), so the report rows are appended to
+    the warehouse's report table; that table is returned.
+    """
+    from ledgerlake.plans import cycle
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "warehouse"), base=folder)
+    cycle.run_load(wh, 1, ld.typed_feed(spark, folder), run_ts or ld.run_ts_now())
+    return wh.report()
 
 
 # --------------------------------------------------------------------------
@@ -386,3 +391,140 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def client_link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clients linked through shared passports or phones in any version."""
     return graph.link_components(timeline_clients(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# the daily load cycle
+# --------------------------------------------------------------------------
+
+def _cycle(spark: SparkSession, folder: str, fact_only: bool = False,
+           export: bool = False):
+    from ledgerlake.plans import cycle
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "warehouse"), base=folder)
+    exporter = None
+    if export:
+        from ledgerlake.sources import xlsx
+        exporter = xlsx.folder_exporter(wh.path("exports"))
+    cycle.run_cycle(wh, ld.typed_feed(spark, folder), fact_only=fact_only, exporter=exporter)
+    return wh
+
+
+def daily_load_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed extract in date order and return the cumulative
+    report of all loads (exported to workbooks after each load)."""
+    return _cycle(spark, folder, export=True).report()
+
+
+def report_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole committed report as the export reads it."""
+    return _cycle(spark, folder).report()
+
+
+def fraud_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings and distinct passports per calendar day and fraud type."""
+    rep = _cycle(spark, folder).report()
+    return (rep.groupBy(F.to_date("fraud_dt").alias("fraud_day"), "fraud_type")
+            .agg(F.count(F.lit(1)).cast("long").alias("findings"),
+                 F.countDistinct("passport").cast("long").alias("passports")))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sequential daily load: input, loaded, repeat and quarantined rows
+    and the mark after it."""
+    wh = _cycle(spark, folder, fact_only=True)
+    return wh.reconciliation().select(
+        F.to_date("load_label", "yyyyMMdd").alias("extract_date"),
+        "input_rows", "loaded_rows", "repeat_rows", "quarantined_rows", "mark_after")
+
+
+def landing_overwrite(spark: SparkSession, folder: str, extract: str = "20240301") -> DataFrame:
+    """Replace the landing table with one extract date's conformed rows."""
+    from ledgerlake.plans import cycle
+    typed = ld.typed_feed(spark, folder).where(
+        cycle.extract_date(F.col("source_file")) == F.lit(extract))
+    cols = [c for c in typed.columns if c != "cast_errors"]
+    return persist_table(typed.select(*cols), new_work_dir(spark, "src_increment"))
+
+
+# --------------------------------------------------------------------------
+# workbooks
+# --------------------------------------------------------------------------
+
+def _inbox(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "inbox_files")
+
+
+def xlsx_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook in the inbox decoded into typed extract rows; files
+    that are not readable workbooks are written to a rejected-files table."""
+    from ledgerlake.sources import xlsx
+    decoded = persist_table(xlsx.decode(_inbox(spark, folder)), new_work_dir(spark, "decoded"))
+    persist_table(xlsx.rejected_files(decoded), new_work_dir(spark, "rejected_files"))
+    return xlsx.workbook_rows(decoded)
+
+
+def latest_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest workbook in the inbox, decoded."""
+    from ledgerlake.sources import xlsx
+    return xlsx.workbook_rows(xlsx.decode(xlsx.latest(_inbox(spark, folder))))
+
+
+def report_export(spark: SparkSession, folder: str, run_ts: datetime | None = None,
+                  max_rows: int = 1_048_575) -> DataFrame:
+    """The report of the whole feed as one load, exported to workbooks;
+    returns the manifest of files."""
+    from ledgerlake.sources import xlsx
+    run_ts = run_ts or ld.run_ts_now()
+    report = fraud_report(spark, folder, run_ts)
+    return xlsx.export_report(report, new_work_dir(spark, "exports"), run_ts, max_rows)
+
+
+# --------------------------------------------------------------------------
+# streams over the landed feed
+# --------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> dict[str, str]:
+    root = new_work_dir(spark, name)
+    return {k: f"{root}/{k}" for k in ("seen", "out", "checkpoint")}
+
+
+def stream_quarantine_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected cells per file and reason, counted while rows stream in."""
+    from ledgerlake.streaming import feed
+    d = _stream_dirs(spark, "quarantine_monitor")
+    return feed.quarantine_monitor(feed.feed_stream(spark, folder), d["out"], d["checkpoint"])
+
+
+def stream_dedup_trans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean transaction id once, as extract rows stream in."""
+    from ledgerlake.streaming import feed
+    d = _stream_dirs(spark, "dedup_trans")
+    return feed.dedup_transactions(feed.feed_stream(spark, folder), d["out"], d["checkpoint"])
+
+
+def stream_terminal_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute windows of transactions and cards per terminal, streamed."""
+    from ledgerlake.streaming import feed
+    d = _stream_dirs(spark, "terminal_windows")
+    return feed.terminal_windows(feed.feed_stream(spark, folder), d["seen"], d["out"],
+                                 d["checkpoint"])
+
+
+def stream_city_hop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """City-hop alerts per extract client, streamed."""
+    from ledgerlake.streaming import feed
+    d = _stream_dirs(spark, "city_hop_alerts")
+    return feed.city_hop_alerts(feed.feed_stream(spark, folder), d["seen"], d["out"],
+                                d["checkpoint"])
+
+
+def stream_load_cycle_from(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
+    """Load the workbooks arriving in ``inbox`` onto the state in ``folder``
+    and return the committed report."""
+    from ledgerlake.plans import cycle
+    from ledgerlake.sources import xlsx
+    from ledgerlake.streaming import inbox as ib
+    root = new_work_dir(spark, "stream_warehouse")
+    wh = cycle.Warehouse(spark, f"{root}/warehouse", base=folder)
+    return ib.load_workbooks(spark, inbox, wh, f"{root}/checkpoint",
+                             exporter=xlsx.folder_exporter(wh.path("exports")))

@@ -52,23 +52,18 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is the folder the session names in ``spark.checkpoint.dir`` (or the one
-    set on the context).  Where none is named, the session's warehouse folder
-    is used, and it is also registered as the checkpoint folder so that
-    ``DataFrame.checkpoint`` works.
+    It is the folder the session names in ``spark.checkpoint.dir``.  Where
+    none is named, a folder under the session's warehouse directory is used.
+    The folder is also registered as the context's checkpoint folder (once),
+    so that ``DataFrame.checkpoint`` works.
     """
-    sc = spark.sparkContext
-    d = None
-    try:
-        d = sc.getCheckpointDir()
-    except Exception:
-        d = None
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         base = spark.conf.get("spark.sql.warehouse.dir")
         d = base.rstrip("/") + "/_ledgerlake_checkpoints"
-    sc.setCheckpointDir(d)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
@@ -87,3 +82,43 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Jobs that run Python on executors (workbook decoding and export, stateful
+    stream functions) need the package there.  Where it is installed on every
+    node this is harmless; otherwise a zip of the package is written to the
+    shared folder (when that folder is a local or mounted path) and added
+    with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import ledgerlake
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        _SHIPPED.add(key)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(ledgerlake.__file__))
+    out_dir = os.path.join(local, "ledgerlake", "code")
+    os.makedirs(out_dir, exist_ok=True)
+    target = os.path.join(out_dir, f"ledgerlake-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
