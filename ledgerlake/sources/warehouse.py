@@ -53,11 +53,12 @@ def column_types(schema: StructType) -> str:
     return ", ".join(f"{f.name} {_sql_type(f.dataType)}" for f in schema.fields)
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                properties: dict[str, str] | None = None,
                num_partitions: int | None = None) -> None:
     """Write ``df`` to a database table with declared column types.
 
+    The default mode replaces the table, so writing twice leaves one copy.
     Each Spark partition writes over its own connection; ``num_partitions``
     caps the number of concurrent connections the database sees.
     """
@@ -72,10 +73,20 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType | None = None,
-              properties: dict[str, str] | None = None) -> DataFrame:
+              properties: dict[str, str] | None = None,
+              partition_column: str | None = None, bounds: tuple | None = None,
+              num_partitions: int | None = None) -> DataFrame:
     """Read a database table; with ``schema`` the columns are cast back to
-    the declared types so a written table reads back unchanged."""
+    the declared types so a written table reads back unchanged.
+
+    With ``partition_column``, ``bounds`` and ``num_partitions`` the table
+    is read by that many parallel range queries instead of one.
+    """
     r = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column and bounds and num_partitions:
+        r = (r.option("partitionColumn", partition_column)
+             .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1]))
+             .option("numPartitions", str(num_partitions)))
     for k, v in (properties or {}).items():
         r = r.option(k, v)
     df = r.load()
