@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 # Settings every job relies on: event times are zone-less wall-clock values, so
 # the session zone is pinned; adaptive execution coalesces small shuffles,
 # splits skewed join partitions and turns joins whose measured side is small
-# into broadcasts.
+# into broadcasts.  Constraint propagation is off: on the wide load plans
+# (20 typed columns carried through many aliases and joins) inferring
+# filters from constraints grows combinatorially and dominated planning time,
+# while the filters it would add are already written explicitly.
 SESSION_DEFAULTS = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
