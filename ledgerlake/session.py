@@ -88,41 +88,29 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
-    Jobs that run Python on executors (workbook decoding and export, stateful
-    stream functions) need the package there.  Where it is installed on every
-    node this is harmless; otherwise a zip of the package is written to the
-    shared folder (when that folder is a local or mounted path) and added
-    with ``addPyFile``.
+    Jobs that run Python on executors (workbook decoding and export, corpus
+    operators) need the package there.  A zip of it is handed to the context,
+    which serves it to the executors whatever storage the cluster uses.
     """
-    import os
+    import tempfile
     import zipfile
+    from pathlib import Path
 
     import ledgerlake
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    base = shared_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local:
-        _SHIPPED.add(key)
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(ledgerlake.__file__))
-    out_dir = os.path.join(local, "ledgerlake", "code")
-    os.makedirs(out_dir, exist_ok=True)
-    target = os.path.join(out_dir, f"ledgerlake-{uuid.uuid4().hex[:8]}.zip")
+    package = Path(ledgerlake.__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="ledgerlake-")) / "ledgerlake.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(folder, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
+        for file in sorted(package.rglob("*.py")):
+            z.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)
