@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.common import read_corpus
 from ledgerlake.llm.packing import pack_documents
+from ledgerlake.llm.quality import judge_quality
 from ledgerlake.llm.tokens import count_tokens
+from ledgerlake.llm.toxicity import score_toxicity
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +21,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a lower-casing word vocabulary."""
     return count_tokens(read_corpus(spark, folder), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return score_toxicity(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept."""
+    return judge_quality(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import map_slices, whole_text
 
-FREQUENT_WORDS = 20_000
+FREQUENT_WORDS = 10_000
+SKETCH_PARTS = 200
 CACHE_WORDS = 600_000
 
 # The pre-token pattern of byte-level vocabularies.
@@ -79,7 +80,11 @@ def frequent_words(docs: DataFrame, k: int = FREQUENT_WORDS) -> list[str]:
     """About the ``k`` most frequent words of all documents, by a sketch that
     tasks fill and Spark merges (its size does not grow with the corpus)."""
     words = docs.select(F.explode(F.split(F.translate(whole_text(), "\n\t\r", "   "), " ")).alias("w"))
-    top = words.where("w != ''").agg(F.expr(f"approx_top_k(w, {k}, {8 * k})").alias("top")).first()
+    # Merged in two levels, so that no task gathers the sketches of all others.
+    parts = (words.where("w != ''").withColumn("part", F.spark_partition_id() % SKETCH_PARTS)
+             .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(w, {4 * k})").alias("sketch")))
+    top = (parts.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+           .select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first())
     return [x["item"] for x in top["top"] or [] if len(x["item"]) < 64]
 
 
