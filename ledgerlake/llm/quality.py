@@ -1,7 +1,8 @@
 """Quality rules judged together by an isolation forest.
 
 Each document gets the statistics that quality rules are made of: words,
-symbols, repeated lines, words in repeated passages and so on.  An isolation
+symbols, repeated lines, words in repeated passages and so on.  What counts is
+by how much each leaves the range that good documents have.  An isolation
 forest splits random statistics at random values; a document that few splits
 set apart is unlike the others.  Two plain rules reject a document outright;
 for the rest, the path length at which the forest rejects is calibrated on
@@ -23,7 +24,8 @@ from ledgerlake.llm.common import map_slices, whole_text
 
 FIT_ROWS = 20_000        # labelled documents used for fitting, at most
 TREES, TREE_ROWS = 100, 256
-GOOD_LOST = 0.005        # share of good labelled documents the forest may reject
+RANGE_TAIL = 0.001       # share of good documents beyond each end of a range
+GOOD_WEIGHT = 10         # a lost good document counts as so many kept bad ones
 WINDOW = 8               # words in a repeated passage, at least
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -122,8 +124,10 @@ def _base_failed(n_words: np.ndarray, n_repeat: np.ndarray) -> np.ndarray:
     return (n_words < 20) | (100 * n_repeat > 30 * n_words)
 
 
-def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float] | None:
-    """Forest and least accepted path length; None without labelled rows.
+def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, np.ndarray, np.ndarray, float] | None:
+    """Forest, ranges of good documents and least accepted path length; None
+    unless there are labelled rows of both kinds.  Rows that the plain rules
+    reject are left out.
 
     ``labels`` has (doc_id, quality 0/1).  At most ``FIT_ROWS`` labelled
     documents are used, the first by a hash of their id.
@@ -133,9 +137,11 @@ def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, flo
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            stats = [text_statistics(x.as_py())[1] for x in batch.column(1)]
-            return pa.record_batch([batch.column(0), pa.array(stats, pa.list_(pa.float64()))],
-                                   ["quality", "stats"])
+            both = [text_statistics(x.as_py()) for x in batch.column(1)]
+            counts = np.array([c for c, _ in both], np.int64).reshape(-1, 5)
+            out = pa.record_batch([batch.column(0), pa.array([s for _, s in both], pa.list_(pa.float64()))],
+                                  ["quality", "stats"])
+            return out.filter(pa.array(~_base_failed(counts[:, 0], counts[:, 4])))
         return step
 
     fitted = map_slices(docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -143,11 +149,21 @@ def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, flo
                         "quality int, stats array<double>").collect()
     if not fitted:
         return None
-    rows = np.array(sorted((r["stats"], r["quality"]) for r in fitted), object)
-    stats, good = np.array(rows[:, 0].tolist()), rows[:, 1].astype(int) == 1
-    forest = IsolationForest.fit(stats[good] if good.any() else stats)
-    paths = forest.mean_path(stats[good]) if good.any() else np.zeros(1)
-    return forest, float(np.quantile(paths, GOOD_LOST))
+    rows = sorted((r["stats"], r["quality"]) for r in fitted)
+    stats, good = np.array([x for x, _ in rows]), np.array([y == 1 for _, y in rows])
+    if good.all() or not good.any():
+        return None
+    low, high = np.quantile(stats[good], [RANGE_TAIL, 1 - RANGE_TAIL], axis=0)
+    beyond = _beyond(stats, low, high)
+    forest = IsolationForest.fit(beyond)
+    paths = forest.mean_path(beyond)
+    limits = np.unique(paths)
+    lost, caught = (np.searchsorted(np.sort(paths[x]), limits) / x.sum() for x in (good, ~good))
+    return forest, low, high, float(limits[np.argmax(caught - GOOD_WEIGHT * lost)])
+
+
+def _beyond(stats: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return (np.maximum(stats - high, 0) + np.maximum(low - stats, 0)) / (high - low + 0.05)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -157,7 +173,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     n_repeat_words, base_failed, kept, path).  Words are separated by the
     blanks of ASCII.  A document fails at once with fewer than 20 words, so
     also when empty or missing, or with over 30 % of its words in passages
-    that it repeats.  Without labelled rows the forest rejects nothing.
+    that it repeats.  Without labelled rows of both kinds the
+    forest rejects nothing.
     """
     fitted = docs.sparkSession.sparkContext.broadcast(fit_forest(docs, labels))
 
@@ -170,8 +187,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             failed = _base_failed(counts[:, 0], counts[:, 4])
             path, kept = np.zeros(len(both)), ~failed
             if model and both:
-                path = model[0].mean_path(np.array([s for _, s in both]))
-                kept &= path >= model[1]
+                forest, low, high, least = model
+                path = forest.mean_path(_beyond(np.array([s for _, s in both]), low, high))
+                kept &= path >= least
             return pa.record_batch([batch.column(0), *map(pa.array, (*counts.T, failed, kept, path))],
                                    ["doc_id", *(x.split()[0] for x in STATS.split(", ")),
                                     "base_failed", "kept", "path"])

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.common import read_corpus
+from ledgerlake.llm.line_dedup import remove_widespread_lines
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import judge_quality
+from ledgerlake.llm.secret_scan import secret_digest
 from ledgerlake.llm.tokens import count_tokens
 from ledgerlake.llm.toxicity import score_toxicity
 
@@ -31,3 +33,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of every document and whether it is kept."""
     return judge_quality(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets."""
+    return secret_digest(read_corpus(spark, folder))
+
+
+def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sites share."""
+    return remove_widespread_lines(read_corpus(spark, folder))
