@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.common import read_corpus
 from ledgerlake.llm.line_dedup import remove_widespread_lines
+from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import judge_quality
 from ledgerlake.llm.secret_scan import secret_digest
@@ -43,3 +44,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     return remove_widespread_lines(read_corpus(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, and the one to keep."""
+    return near_duplicates(read_corpus(spark, folder))
