@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_corpus
+from ledgerlake.llm.decontaminate import find_test_passages
 from ledgerlake.llm.line_dedup import remove_widespread_lines
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import judge_quality
+from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.secret_scan import secret_digest
 from ledgerlake.llm.tokens import count_tokens
 from ledgerlake.llm.toxicity import score_toxicity
@@ -49,3 +52,14 @@ def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and the one to keep."""
     return near_duplicates(read_corpus(spark, folder))
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the test set, with the item and score."""
+    return find_test_passages(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What repeated passages of 200 bytes or more take from every document."""
+    return remove_repeats(read_corpus(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
