@@ -179,8 +179,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", whole_text().alias("text"))
     found = store(_stretches(texts), "stretches")
     keys = found.groupBy("key").agg(F.count("*").alias("all")).where("all > 1").select("key")
-    again = store(found.join(keys, "key")
-                  .groupBy("key", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "size")).alias("x"))
+    found = store(found.join(keys, "key"), "repeated-stretches")
+    again = store(found.groupBy("key", "content")
+                  .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "size")).alias("x"))
                   .select("key", "content", "n", "x.*"), "repeated-anchors")
     whole = (found.join(again.where("n > 1").select("key", "content"), ["key", "content"], "left_semi")
              .select("doc_id", F.col("first").alias("from"), (F.col("first") + F.col("size")).alias("to")))

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.dimensions import intersect, resolve, timeline
 from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
-from ledgerlake.session import checked_broadcast
-
-# Terminals form a fixed-size reference set; their (resolved) timeline is sent
-# to every task when it has at most this many rows.
-TERMINAL_BROADCAST_ROWS = 1_000_000
 
 FACT_COLUMNS = ["trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal"]
 ENRICHED_COLUMNS = FACT_COLUMNS + [
@@ -32,7 +27,6 @@ CLIENT_ATTRS = ["last_name", "first_name", "patronymic", "passport_num", "passpo
 
 def enrich_current(fact: DataFrame, cards: DataFrame, accounts: DataFrame,
                    clients: DataFrame, terminals: DataFrame,
-                   terminal_broadcast_rows: int = TERMINAL_BROADCAST_ROWS,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fact row with the current attributes along the references.
 
@@ -44,9 +38,8 @@ def enrich_current(fact: DataFrame, cards: DataFrame, accounts: DataFrame,
                                    F.col("client").alias("client_id")), "account_num", "left")
              .join(clients.select(F.col("client_id"), *CLIENT_ATTRS,
                                   F.lit(True).alias("_client_found")), "client_id", "left"))
-    term = checked_broadcast(
-        terminals.select(F.col("terminal_id").alias("terminal"), "terminal_type",
-                         "terminal_city", "terminal_address"), terminal_broadcast_rows)
+    term = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_type",
+                            "terminal_city", "terminal_address")
     out = (fact.join(chain, "card_num", "left").join(term, "terminal", "left"))
     return out.select(*ENRICHED_COLUMNS, *keep,
                       F.coalesce("_client_found", F.lit(False)).alias("_client_found"))
@@ -75,7 +68,6 @@ def _covers(seg_start: Column, seg_end: Column, t: Column) -> Column:
 
 def enrich_timelines(fact: DataFrame, cards_tl: DataFrame, accounts_tl: DataFrame,
                      clients_tl: DataFrame, terminals_tl: DataFrame,
-                     terminal_broadcast_rows: int = TERMINAL_BROADCAST_ROWS,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fact row with the versions in force at its ``trans_date``.
 
@@ -93,10 +85,9 @@ def enrich_timelines(fact: DataFrame, cards_tl: DataFrame, accounts_tl: DataFram
                  & _covers(F.col("seg_start"), F.col("seg_end"), t), "left")
     out = out.drop("_card", "seg_start", "seg_end")
     term = resolve(terminals_tl, TERMINALS.key, TERMINALS.attrs).drop("_found")
-    term = checked_broadcast(
-        term.select(F.col("terminal_id").alias("_term"), F.col("seg_start").alias("_ts"),
-                    F.col("seg_end").alias("_te"), "terminal_type", "terminal_city",
-                    "terminal_address"), terminal_broadcast_rows)
+    term = term.select(F.col("terminal_id").alias("_term"), F.col("seg_start").alias("_ts"),
+                       F.col("seg_end").alias("_te"), "terminal_type", "terminal_city",
+                       "terminal_address")
     out = out.join(term, (F.col("terminal") == F.col("_term"))
                    & _covers(F.col("_ts"), F.col("_te"), t), "left")
     return out.select(*ENRICHED_COLUMNS, *keep,

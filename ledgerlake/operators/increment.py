@@ -23,13 +23,8 @@ from pyspark.sql import functions as F
 from ledgerlake.schemas import (
     EXTRACT_COLUMNS, REQUIRED_COLUMNS, TEXT_BYTE_LIMIT, TEXT_COLUMNS,
 )
-from ledgerlake.session import checked_broadcast
 from ledgerlake.sources.tables import load_mark
 
-# Largest set of load ids sent to every task when looking them up in the fact;
-# beyond it the lookup is a shuffle join.
-LOAD_IDS_BROADCAST_ROWS = 2_000_000
-
 
 def base_reasons(typed: DataFrame) -> DataFrame:
     """Add ``reasons``: cast, NULL and length problems of each conformed row.
@@ -39,9 +34,12 @@ def base_reasons(typed: DataFrame) -> DataFrame:
     bytes.
     """
     casts = F.transform("cast_errors", lambda c: F.concat(F.lit("cast:"), c))
-    nulls = F.array_compact(F.array(*[
-        F.when(F.col(c).isNull() & ~F.array_contains("cast_errors", c), F.lit(f"null:{c}"))
-        for c in REQUIRED_COLUMNS]))
+    # One reference to the cast errors, as a filter on the reasons repeats the
+    # text processing behind every reference.
+    missing = F.array_except(
+        F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS])),
+        "cast_errors")
+    nulls = F.transform(missing, lambda c: F.concat(F.lit("null:"), c))
     lengths = F.array_compact(F.array(*[
         F.when(F.octet_length(c) > TEXT_BYTE_LIMIT, F.lit(f"length:{c}"))
         for c in TEXT_COLUMNS]))
@@ -52,8 +50,7 @@ def _variant() -> F.Column:
     return F.struct(*[F.col(c) for c in EXTRACT_COLUMNS])
 
 
-def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame,
-             ids_broadcast_rows: int = LOAD_IDS_BROADCAST_ROWS) -> DataFrame:
+def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     """Sort conformed rows of one load into quarantined / repeat / staged.
 
     Returns the input rows with ``reasons`` (sorted; empty unless
@@ -71,7 +68,7 @@ def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame,
         F.min(_variant()).alias("_lo"), F.max(_variant()).alias("_hi"))
     ids = clean.select(F.col("trans_id").cast("string").alias("_tid")).distinct()
     loaded = (fact.select(F.col("trans_id").alias("_tid"))
-              .join(checked_broadcast(ids, ids_broadcast_rows), "_tid", "left_semi")
+              .join(ids, "_tid", "left_semi")
               .distinct()
               .select(F.col("_tid").cast("bigint").alias("trans_id"), F.lit(True).alias("_repeat")))
     per_id = per_id.join(loaded, "trans_id", "left").select(
@@ -144,8 +141,7 @@ def advance_mark(meta: DataFrame, staged: DataFrame) -> DataFrame:
     return old.unionByName(new).agg(F.max("d").alias("max_date"))
 
 
-def repeat_rows(typed: DataFrame, fact: DataFrame,
-                ids_broadcast_rows: int = LOAD_IDS_BROADCAST_ROWS) -> DataFrame:
+def repeat_rows(typed: DataFrame, fact: DataFrame) -> DataFrame:
     """Clean rows whose id is already in the fact, told apart as true repeats
     (``same_values``: some fact row with that id carries the same
     transaction) or reused ids.
@@ -161,8 +157,7 @@ def repeat_rows(typed: DataFrame, fact: DataFrame,
                  F.col("oper_type").alias("ot"), F.col("oper_result").alias("r"),
                  F.col("terminal").alias("t")).alias("_v"))
     ids = cand.select("_tid").distinct()
-    fact_v = (fact.join(checked_broadcast(ids.withColumnRenamed("_tid", "trans_id"),
-                                          ids_broadcast_rows), "trans_id", "left_semi")
+    fact_v = (fact.join(ids.withColumnRenamed("_tid", "trans_id"), "trans_id", "left_semi")
               .select(F.col("trans_id").alias("_tid"),
                       F.struct(F.col("trans_date").alias("d"), F.col("card_num").alias("c"),
                                F.col("amt").alias("a"), F.col("oper_type").alias("ot"),

@@ -33,12 +33,13 @@ def with_previous(df: DataFrame, key: str | list[Column], ts: str, tiebreak: lis
     days = max(int(bucket_days), -(-int(horizon_minutes) // 1440))
     epoch = F.lit("1970-01-01").cast("date")
     bucket = F.floor(F.datediff(F.to_date(F.col(ts)), epoch) / days).cast("long")
-    base = df.withColumn("_bucket", bucket).withColumn("_ghost", F.lit(False))
-    next_start = F.date_add(epoch, ((F.col("_bucket") + 1) * days).cast("int")).cast("timestamp_ntz")
-    ghosts = (base.where(F.col(ts) >= next_start - _minutes(horizon_minutes))
-              .withColumn("_bucket", F.col("_bucket") + 1)
-              .withColumn("_ghost", F.lit(True)))
-    both = base.unionByName(ghosts)
+    base = df.withColumn("_own", bucket)
+    next_start = F.date_add(epoch, ((F.col("_own") + 1) * days).cast("int")).cast("timestamp_ntz")
+    # Each row goes to one or two buckets, so the input is read once.
+    both = (base.withColumn("_bucket", F.explode(
+                F.when(F.col(ts) >= next_start - _minutes(horizon_minutes), F.array("_own", F.col("_own") + 1))
+                .otherwise(F.array("_own"))))
+            .withColumn("_ghost", ~F.col("_bucket").eqNullSafe(F.col("_own"))).drop("_own"))
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts), *tiebreak)
     packed = F.struct(*[F.col(c) for c in carry])

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Callable
@@ -160,17 +161,20 @@ def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
     fact_new = persist_table(plan.fact_new, wh.path("fact_transactions", load))
     clock.tick("quarantine and fact")
     if not fact_only:
-        current, hist_new = {}, {}
-        for d in DIMENSIONS:
-            hist_new[d.name] = persist_table(plan.history_new[d.name],
-                                             wh.path(d.history_table, load))
-            current[d.name] = persist_table(plan.current[d.name], wh.path(d.current_table, load))
+        # The dimensions don't depend on each other: their small jobs overlap.
+        with ThreadPoolExecutor(2 * len(DIMENSIONS)) as pool:
+            hist_new = {d.name: pool.submit(persist_table, plan.history_new[d.name], wh.path(d.history_table, load))
+                        for d in DIMENSIONS}
+            current = {d.name: pool.submit(persist_table, plan.current[d.name], wh.path(d.current_table, load))
+                       for d in DIMENSIONS}
+        hist_new, current = ({k: v.result() for k, v in x.items()} for x in (hist_new, current))
         clock.tick("dimensions")
         new = ld.WarehouseState(
             fact=state.fact.unionByName(fact_new), meta=plan.mark, current=current,
             history={d.name: state.history[d.name].unionByName(hist_new[d.name])
                      for d in DIMENSIONS})
-        report = ld.report_for_load(state, new, fact_new, run_ts, params, old_mark)
+        report = ld.report_for_load(state, new, fact_new, run_ts, params, old_mark,
+                                    store=lambda df: persist_table(df, wh.path("enriched", load)))
         write_table(report, wh.path("report", load))
         clock.tick("report")
     counts = plan.classified.agg(

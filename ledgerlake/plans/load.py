@@ -9,6 +9,7 @@ write and in which order; the named queries read single outputs from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -110,13 +111,15 @@ def timelines(state: WarehouseState) -> dict[str, DataFrame]:
 
 def report_for_load(old: WarehouseState, new: WarehouseState, fact_new: DataFrame,
                     run_ts, params: fraud.RuleParams = fraud.RuleParams(),
-                    old_mark: datetime | None = None) -> DataFrame:
+                    old_mark: datetime | None = None,
+                    store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Report rows of one load: its new transactions hit by any rule.
 
     Rules look back at most ``params.horizon_minutes``, and every new
     transaction is later than the old mark, so only fact rows from the old
     mark minus that horizon on can influence the result; older rows are
-    filtered out at the scan.  Dimensions are those after the load.
+    filtered out at the scan.  Dimensions are those after the load.  ``store``
+    may write the enriched rows, so that the rules start from a stored table.
     """
     old_fact = old.fact
     if old_mark is not None:
@@ -127,7 +130,7 @@ def report_for_load(old: WarehouseState, new: WarehouseState, fact_new: DataFram
     tl = timelines(new)
     enriched = enrich_timelines(fact, tl["cards"], tl["accounts"], tl["clients"],
                                 tl["terminals"], keep=("_new",))
-    flagged = fraud.apply_rules(enriched, params).where(F.col("_new"))
+    flagged = fraud.apply_rules(store(enriched), params).where(F.col("_new"))
     return fraud.report_rows(flagged, run_ts)
 
 

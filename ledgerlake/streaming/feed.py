@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.conform import conform
-from ledgerlake.operators import analytics
+from ledgerlake.operators.analytics import distinct_clean_rows
 from ledgerlake.operators.increment import base_reasons
 from ledgerlake.operators.sequence import with_previous
 from ledgerlake.schemas import FEED_ROWS_SCHEMA
+from ledgerlake.sources.tables import persist_table
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "feed_rows*.parquet",
@@ -45,20 +46,21 @@ def _run(writer, checkpoint: str) -> None:
 def quarantine_monitor(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Count rows per (source_file, reason) while rows stream in.
 
-    The aggregation state is checkpointed; each trigger rewrites the small
-    result table whole (complete mode), so a restart neither double-counts
-    nor loses counts.
+    Each micro-batch is typed and stored once, and its counts go to a folder of
+    their own, which a replayed batch overwrites.  So a batch's work depends on
+    that batch alone, and a restart neither repeats nor loses counts.
     """
-    reasons = (base_reasons(conform(rows))
-               .select("source_file", F.explode("reasons").alias("reason")))
-    counts = reasons.groupBy("source_file", "reason").agg(
-        F.count(F.lit(1)).cast("long").alias("row_count"))
+    spark = rows.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        typed = persist_table(conform(batch), f"{out}-typed/batch={batch_id}")
+        (base_reasons(typed).select("source_file", F.explode("reasons").alias("reason"))
+         .groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return rows.sparkSession.read.parquet(out)
+    _run(rows.writeStream.foreachBatch(write), checkpoint)
+    return (spark.read.schema("source_file string, reason string, n long").parquet(f"{out}/batch=*")
+            .groupBy("source_file", "reason").agg(F.sum("n").cast("long").alias("row_count")))
 
 
 def dedup_transactions(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -73,24 +75,20 @@ def dedup_transactions(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 def accumulate(rows: DataFrame, seen: str, out: str, checkpoint: str,
                compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append each micro-batch to ``seen`` (folder per batch id, so a replayed
-    batch overwrites itself) and rebuild ``out`` = compute(all seen rows)."""
+    """Type each micro-batch once into ``seen`` (folder per batch id, so a
+    replayed batch overwrites itself) and rebuild ``out`` = compute(all typed
+    rows seen)."""
     spark = rows.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
-        everything = spark.read.schema(FEED_ROWS_SCHEMA).parquet(f"{seen}/batch=*")
+        typed = persist_table(conform(batch), f"{seen}/batch={batch_id}")
+        everything = spark.read.schema(typed.schema).parquet(f"{seen}/batch=*")
         compute(everything).write.mode("overwrite").parquet(out)
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(out)
 
 
-def distinct_clean(raw: DataFrame) -> DataFrame:
-    """Distinct clean rows of landed cells (see ``analytics.distinct_clean_rows``)."""
-    return analytics.distinct_clean_rows(conform(raw))
-
-
 def terminal_windows_of(rows: DataFrame, minutes: int = 10) -> DataFrame:
     """Transactions and distinct cards per terminal in tumbling windows."""
     w = F.window("date", f"{int(minutes)} minutes")
@@ -117,9 +115,9 @@ def city_hops_of(rows: DataFrame, minutes: int = 60) -> DataFrame:
 
 def terminal_windows(rows: DataFrame, seen: str, out: str, checkpoint: str) -> DataFrame:
     return accumulate(rows, seen, out, checkpoint,
-                      lambda raw: terminal_windows_of(distinct_clean(raw)))
+                      lambda typed: terminal_windows_of(distinct_clean_rows(typed)))
 
 
 def city_hop_alerts(rows: DataFrame, seen: str, out: str, checkpoint: str) -> DataFrame:
     return accumulate(rows, seen, out, checkpoint,
-                      lambda raw: city_hops_of(distinct_clean(raw)))
+                      lambda typed: city_hops_of(distinct_clean_rows(typed)))
