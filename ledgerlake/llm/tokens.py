@@ -83,9 +83,11 @@ def frequent_words(docs: DataFrame, k: int = FREQUENT_WORDS) -> list[str]:
     # Merged in two levels, so that no task gathers the sketches of all others.
     parts = (words.where("w != ''").withColumn("part", F.spark_partition_id() % SKETCH_PARTS)
              .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(w, {4 * k})").alias("sketch")))
-    top = (parts.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    # Grouped by a constant, no row means no sketch; an ungrouped merge of none fails.
+    top = (parts.withColumn("all", F.lit("all")).groupBy("all")
+           .agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
            .select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first())
-    return [x["item"] for x in top["top"] or [] if len(x["item"]) < 64]
+    return [x["item"] for x in top["top"] if len(x["item"]) < 64] if top else []
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
