@@ -51,75 +51,63 @@ def latest_per_key(staged: DataFrame, spec: DimSpec) -> DataFrame:
 # versioning one load onto the current rows
 # --------------------------------------------------------------------------
 
-def _versions(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
+def versions(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
     """Every version a key passes through in this load, in order.
 
-    Rows: the current row (``_src`` 0, starting at coalesce(update_dt,
+    Versions come from the current row (starting at coalesce(update_dt,
     create_dt)) and, per key and distinct second, the staged row with the
-    highest id (``_src`` 1).  A staged row starts a version when it is the
-    key's first row or its attributes differ NULL-safely from the row before.
-    Returns version rows with ``_start``, ``_end`` (next version's start),
-    ``_seq`` (0-based position) and the current row's audit columns.
+    highest id.  A staged row starts a version when it is the key's first row
+    or its attributes differ NULL-safely from the row before.  Each row has the
+    version's attributes, ``start_date`` and ``end_date`` (the next version's
+    start), whether it ``is_last``, and the ``create_dt`` and ``update_dt`` that
+    the key has once this version is its last.
     """
     key = spec.key
-    per_second = (staged_versions(staged, spec)
-                  .where(F.col(key).isNotNull())
-                  .groupBy(key, "date")
-                  .agg(F.max_by(F.struct(*spec.attrs), F.col("trans_id")).alias("_a")))
-    stg = per_second.select(
-        key, "_a", F.col("date").alias("_start"), F.lit(1).alias("_src"),
-        F.lit(None).cast(TS).alias("_create"), F.lit(None).cast(TS).alias("_update"))
+    stg = (staged_versions(staged, spec)
+           .where(F.col(key).isNotNull())
+           .groupBy(key, "date")
+           .agg(F.max_by(F.struct(*spec.attrs), F.col("trans_id")).alias("_a"))
+           .select(key, "_a", F.col("date").alias("_start"), F.lit(1).alias("_src"),
+                   F.lit(None).cast(TS).alias("_create"), F.lit(None).cast(TS).alias("_update")))
     cur = current.select(
         key, F.struct(*spec.attrs).alias("_a"),
         F.coalesce("update_dt", "create_dt").alias("_start"), F.lit(0).alias("_src"),
         F.col("create_dt").alias("_create"), F.col("update_dt").alias("_update"))
-    rows = cur.unionByName(stg)
-    w = Window.partitionBy(key).orderBy("_src", "_start")
-    prev = F.lag("_a").over(w)
-    first = F.row_number().over(w) == 1
-    starts = rows.withColumn("_new", first | ~F.col("_a").eqNullSafe(prev)).where("_new")
-    wv = Window.partitionBy(key).orderBy("_src", "_start")
-    return (starts
-            .withColumn("_end", F.lead("_start").over(wv))
-            .withColumn("_seq", F.row_number().over(wv) - 1)
-            .drop("_new"))
-
-
-def upsert(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
-    """The dimension after one load.
+    whole = Window.partitionBy(key)
+    w = whole.orderBy("_src", "_start")
+    known = F.min("_src").over(whole) == 0
+    return (cur.unionByName(stg)
+            .withColumn("_new", (F.row_number().over(w) == 1) | ~F.col("_a").eqNullSafe(F.lag("_a").over(w)))
+            .where("_new")
+            .select(key, *[F.col(f"_a.{a}").alias(a) for a in spec.attrs],
+                    F.col("_start").alias("start_date"),
+                    F.lead("_start").over(w).alias("end_date"),
+                    F.lead(F.lit(False), 1, True).over(w).alias("is_last"),
+                    F.when(known, F.max("_create").over(whole))
+                    .otherwise(F.first("_start").over(w)).alias("create_dt"),
+                    F.when(F.row_number().over(w) > 1, F.col("_start"))
+                    .when(known, F.max("_update").over(whole)).alias("update_dt")))
+
+
+def current_rows(of_load: DataFrame, spec: DimSpec) -> DataFrame:
+    """The dimension after a load, from the ``versions`` of the load.
 
     New keys are inserted (``create_dt`` = first version's start), changed
     keys take their last version's attributes with ``update_dt`` = its start,
     keys without staged rows are kept as they were.
     """
-    v = _versions(current, staged, spec)
-    agg = v.groupBy(spec.key).agg(
-        F.max_by(F.struct("_a", "_start"), F.col("_seq")).alias("_last"),
-        F.max(F.col("_src") == 0).alias("_has_cur"),
-        F.max("_seq").alias("_max_seq"),
-        F.min_by("_start", F.col("_seq")).alias("_first_start"),
-        F.max("_create").alias("_cur_create"),
-        F.max("_update").alias("_cur_update"))
-    changed = F.col("_max_seq") > 0
-    create_dt = F.when(F.col("_has_cur"), F.col("_cur_create")).otherwise(F.col("_first_start"))
-    update_dt = (F.when(changed, F.col("_last._start"))
-                 .when(F.col("_has_cur"), F.col("_cur_update")))
-    return agg.select(
-        spec.key, *[F.col(f"_last._a.{a}").alias(a) for a in spec.attrs],
-        create_dt.alias("create_dt"), update_dt.alias("update_dt"))
-
-
-def history(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
-    """History rows one load appends: every version it supersedes.
+    return of_load.where("is_last").select(spec.key, *spec.attrs, "create_dt", "update_dt")
+
+
+def superseded_rows(of_load: DataFrame, spec: DimSpec) -> DataFrame:
+    """History rows a load appends, from the ``versions`` of the load.
 
     That is the current row of a key the load changes, and every version both
     started and superseded within the load, each with ``[start_date,
     end_date)``; ``end_date`` is the start of the version replacing it.
     """
-    v = _versions(current, staged, spec)
-    return (v.where(F.col("_end").isNotNull() & ~F.col("_start").eqNullSafe(F.col("_end")))
-            .select(spec.key, *[F.col(f"_a.{a}").alias(a) for a in spec.attrs],
-                    F.col("_start").alias("start_date"), F.col("_end").alias("end_date")))
+    return (of_load.where(F.col("end_date").isNotNull() & ~F.col("start_date").eqNullSafe(F.col("end_date")))
+            .select(spec.key, *spec.attrs, "start_date", "end_date"))
 
 
 # --------------------------------------------------------------------------
@@ -165,37 +153,60 @@ def as_of(tl: DataFrame, spec: DimSpec, t) -> DataFrame:
                     F.col("_b.end_date").alias("end_date"), "versions_in_force"))
 
 
-def resolve(tl: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+# Later than any date; stands for the end of an open version.
+_OPEN = "9999-12-31 23:59:59.999999"
+
+
+def _span(start: Column, end: Column, kind: str | Column) -> Column:
+    return F.struct(start.alias("seg_start"), end.alias("seg_end"),
+                    (F.lit(kind) if isinstance(kind, str) else kind).alias("_kind"))
+
+
+def resolve(tl: DataFrame, spec: DimSpec) -> DataFrame:
     """Cut each key's timeline into disjoint segments covering all time.
 
-    Boundaries are the distinct starts and ends of the key's versions; each
-    segment ``[seg_start, seg_end)`` (NULL start = since ever, NULL end =
+    Each segment ``[seg_start, seg_end)`` (NULL start = since ever, NULL end =
     open) carries the attributes of the version preferred there (greatest
     start, then the current row) and ``_found`` = true, or NULL attributes when
-    no version is in force.  Work is proportional to versions per key, never
-    to transactions.
+    no version is in force.
+
+    One pass in order of the starts gives each version the time until the next
+    one starts.  Only where a version ends before the next starts while an older
+    one is still in force are the older ones looked up.
     """
-    bounds = (tl.select(key, F.col("start_date").alias("_b"))
-              .unionByName(tl.select(key, F.col("end_date").alias("_b")))
-              .where(F.col("_b").isNotNull())
-              .distinct())
-    w = Window.partitionBy(key).orderBy("_b")
-    segs = bounds.select(key, F.col("_b").alias("seg_start"), F.lead("_b").over(w).alias("seg_end"))
-    lead_in = bounds.groupBy(key).agg(F.min("_b").alias("seg_end")).select(
-        key, F.lit(None).cast(TS).alias("seg_start"), "seg_end")
-    cand = (segs.join(tl.select(key, *attrs, "start_date", "end_date", "is_current"), key)
-            .where(in_force(F.col("start_date"), F.col("end_date"), F.col("seg_start"))))
-    best = cand.groupBy(key, "seg_start").agg(
-        F.max_by(F.struct(*attrs), F.struct(_preference(), F.struct(*attrs))).alias("_v"))
-    picked = segs.join(best, [key, "seg_start"], "left").select(
-        key, "seg_start", "seg_end", *[F.col(f"_v.{a}").alias(a) for a in attrs],
-        F.col("_v").isNotNull().alias("_found"))
-    empty = lead_in.select(key, "seg_start", "seg_end",
-                           *[F.lit(None).alias(a) for a in attrs], F.lit(False).alias("_found"))
-    typed_empty = empty.select(key, "seg_start", "seg_end",
-                               *[F.col(a).cast(dict(tl.dtypes)[a]).alias(a) for a in attrs],
-                               "_found")
-    return picked.unionByName(typed_empty)
+    key, attrs = spec.key, spec.attrs
+    start, until, never = F.col("start_date"), F.col("_until"), F.lit(_OPEN).cast(TS)
+    rows = (tl.select(key, *attrs, "start_date", F.coalesce("end_date", never).alias("_until"),
+                      F.struct(_preference(), *attrs).alias("_rank"))
+            .where(F.col(key).isNotNull() & (start < until)))
+    w = Window.partitionBy(key).orderBy("_rank")
+    upcoming = F.least(until, F.col("_next"))
+    older = F.when(F.col("_reach") > until, F.lit("older")).otherwise(F.lit("none"))
+    spans = (rows.select("*", F.coalesce(F.lead("start_date").over(w), never).alias("_next"),
+                         F.max("_until").over(w).alias("_reach"), F.row_number().over(w).alias("_nr"))
+             .select(key, *attrs, F.explode(F.array_compact(F.array(
+                 F.when(F.col("_nr") == 1, _span(F.lit(None).cast(TS), start, "none")),
+                 F.when(start < upcoming, _span(start, upcoming, "own")),
+                 F.when(until < F.col("_next"), _span(until, F.col("_next"), older))))).alias("_s"))
+             .select(key, *attrs, "_s.*"))
+
+    # Older versions in force when a span begins, the preferred one first: each
+    # holds from where those before it have ended.
+    wz = Window.partitionBy(key, "seg_start").orderBy(F.desc("_rank"))
+    begin = F.coalesce(F.max("_until").over(wz.rowsBetween(Window.unboundedPreceding, -1)), F.col("seg_start"))
+    own_end, all_end = F.least(until, F.col("seg_end")), F.greatest(until, F.col("_begin"))
+    looked_up = (spans.where("_kind = 'older'").select(key, "seg_start", "seg_end").join(rows, key)
+                 .where((start <= F.col("seg_start")) & (F.col("seg_start") < until))
+                 .select("*", begin.alias("_begin"), F.lead(F.lit(False), 1, True).over(wz).alias("_last"))
+                 .select(key, *attrs, F.explode(F.array_compact(F.array(
+                     F.when(F.col("_begin") < own_end, _span(F.col("_begin"), own_end, "own")),
+                     F.when(F.col("_last") & (all_end < F.col("seg_end")),
+                            _span(all_end, F.col("seg_end"), "none"))))).alias("_s"))
+                 .select(key, *attrs, "_s.*"))
+    found = F.col("_kind") == "own"
+    return (spans.where("_kind <> 'older'").unionByName(looked_up)
+            .select(key, "seg_start", F.nullif(F.col("seg_end"), never).alias("seg_end"),
+                    *[F.when(found, F.col(a)).alias(a) for a in attrs], found.alias("_found")))
 
 
 def overlaps(s1: Column, e1: Column, s2: Column, e2: Column) -> Column:

@@ -45,18 +45,14 @@ def enrich_current(fact: DataFrame, cards: DataFrame, accounts: DataFrame,
                       F.coalesce("_client_found", F.lit(False)).alias("_client_found"))
 
 
-def client_chain_as_of(cards_tl: DataFrame, accounts_tl: DataFrame,
-                       clients_tl: DataFrame) -> DataFrame:
+def client_chain_as_of(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Per card, disjoint time segments with the account and client versions
-    in force, built from the three timelines (dimension-sized work)."""
-    cards_r = resolve(cards_tl, CARDS.key, CARDS.attrs).drop("_found")
-    accounts_r = resolve(accounts_tl, ACCOUNTS.key, ACCOUNTS.attrs).drop("_found")
-    clients_r = resolve(clients_tl, CLIENTS.key, CLIENTS.attrs)
-    chain = intersect(cards_r, accounts_r, "account_num", "account_num", "a_")
+    in force, from the segments of the three dimensions (dimension-sized work)."""
+    chain = intersect(cards.drop("_found"), accounts.drop("_found"), "account_num", "account_num", "a_")
     chain = chain.select("card_num", "seg_start", "seg_end", "account_num",
                          F.col("a_valid_to").alias("account_valid_to"),
                          F.col("a_client").alias("client_id"))
-    chain = intersect(chain, clients_r, "client_id", "client_id", "c_")
+    chain = intersect(chain, clients, "client_id", "client_id", "c_")
     return chain.select("card_num", "seg_start", "seg_end", "account_num", "account_valid_to",
                         "client_id", *[F.col("c_" + a).alias(a) for a in CLIENT_ATTRS],
                         F.coalesce("c__found", F.lit(False)).alias("_client_found"))
@@ -66,26 +62,24 @@ def _covers(seg_start: Column, seg_end: Column, t: Column) -> Column:
     return (seg_start.isNull() | (seg_start <= t)) & (seg_end.isNull() | (t < seg_end))
 
 
-def enrich_timelines(fact: DataFrame, cards_tl: DataFrame, accounts_tl: DataFrame,
-                     clients_tl: DataFrame, terminals_tl: DataFrame,
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+def enrich_segments(fact: DataFrame, segments: dict[str, DataFrame],
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fact row with the versions in force at its ``trans_date``.
 
-    Each lookup takes, among versions in force (start <= t < end, end NULL =
+    ``segments`` holds each dimension's resolved timeline by its name.  Each lookup takes, among versions in force (start <= t < end, end NULL =
     open), the one with the greatest start, then the current row.  The
     account comes from the card version in force and the client from the
     account version in force.  Segments are disjoint, so each fact row
     matches at most one segment per join and the row count is preserved.
     """
-    chain = client_chain_as_of(cards_tl, accounts_tl, clients_tl)
+    chain = client_chain_as_of(segments["cards"], segments["accounts"], segments["clients"])
     t = F.col("trans_date")
     f = fact.alias("f")
     c = chain.withColumnRenamed("card_num", "_card")
     out = f.join(c, (F.col("f.card_num") == F.col("_card"))
                  & _covers(F.col("seg_start"), F.col("seg_end"), t), "left")
     out = out.drop("_card", "seg_start", "seg_end")
-    term = resolve(terminals_tl, TERMINALS.key, TERMINALS.attrs).drop("_found")
-    term = term.select(F.col("terminal_id").alias("_term"), F.col("seg_start").alias("_ts"),
+    term = segments["terminals"].select(F.col("terminal_id").alias("_term"), F.col("seg_start").alias("_ts"),
                        F.col("seg_end").alias("_te"), "terminal_type", "terminal_city",
                        "terminal_address")
     out = out.join(term, (F.col("terminal") == F.col("_term"))
@@ -98,13 +92,11 @@ def enrich_as_of(fact: DataFrame, cards: DataFrame, accounts: DataFrame, clients
                  terminals: DataFrame, cards_h: DataFrame, accounts_h: DataFrame,
                  clients_h: DataFrame, terminals_h: DataFrame,
                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """``enrich_timelines`` over current rows plus history of each dimension."""
-    return enrich_timelines(
-        fact,
-        timeline(cards, cards_h, CARDS),
-        timeline(accounts, accounts_h, ACCOUNTS),
-        timeline(clients, clients_h, CLIENTS),
-        timeline(terminals, terminals_h, TERMINALS), keep=keep)
+    """``enrich_segments`` over current rows plus history of each dimension."""
+    tables = ((CARDS, cards, cards_h), (ACCOUNTS, accounts, accounts_h),
+              (CLIENTS, clients, clients_h), (TERMINALS, terminals, terminals_h))
+    return enrich_segments(
+        fact, {d.name: resolve(timeline(current, history, d), d) for d, current, history in tables}, keep)
 
 
 def public(enriched: DataFrame) -> DataFrame:

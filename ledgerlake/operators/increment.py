@@ -46,10 +46,6 @@ def base_reasons(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reasons", F.concat(casts, nulls, lengths))
 
 
-def _variant() -> F.Column:
-    return F.struct(*[F.col(c) for c in EXTRACT_COLUMNS])
-
-
 def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     """Sort conformed rows of one load into quarantined / repeat / staged.
 
@@ -61,11 +57,9 @@ def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     rows = base_reasons(typed).withColumn("_clean", F.size("reasons") == 0)
     clean = rows.where("_clean")
 
-    # Per id: is it already loaded, and do its clean rows disagree?  The
-    # min/max of the row struct are partial aggregates, so a group of many
-    # copies collapses map-side before the shuffle.
-    per_id = clean.groupBy("trans_id").agg(
-        F.min(_variant()).alias("_lo"), F.max(_variant()).alias("_hi"))
+    # Per id: is it already loaded, and do its clean rows disagree?  Copies
+    # collapse map-side, before the shuffle.
+    per_id = clean.select(*EXTRACT_COLUMNS).distinct().groupBy("trans_id").agg(F.count("*").alias("_variants"))
     ids = clean.select(F.col("trans_id").cast("string").alias("_tid")).distinct()
     loaded = (fact.select(F.col("trans_id").alias("_tid"))
               .join(ids, "_tid", "left_semi")
@@ -74,7 +68,7 @@ def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     per_id = per_id.join(loaded, "trans_id", "left").select(
         "trans_id",
         F.coalesce("_repeat", F.lit(False)).alias("_repeat"),
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
+        (F.col("_variants") > 1).alias("_conflict"))
 
     mark = F.broadcast(load_mark(meta))
     out = rows.join(per_id, "trans_id", "left").crossJoin(mark)

@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Callable
 
@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import fraud
 from ledgerlake.operators import increment as inc
 from ledgerlake.plans import load as ld
 from ledgerlake.schemas import (
-    DIMENSIONS, FACT_SCHEMA, META_SCHEMA, QUARANTINE_SCHEMA, REPORT_SCHEMA, TYPED_FEED_SCHEMA,
+    DIMENSIONS, FACT_SCHEMA, META_SCHEMA, QUARANTINE_SCHEMA, REPORT_SCHEMA, TS, TYPED_FEED_SCHEMA, DimSpec,
 )
 from ledgerlake.sources.tables import persist_table, read_table, write_table
 
@@ -48,6 +49,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: str | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, table: str, load: int | None = None) -> str:
         p = f"{self.root.rstrip('/')}/{table}"
@@ -69,9 +71,10 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*[self.path(table, n) for n in loads])
 
     def _base(self, table: str, schema) -> DataFrame:
-        if self.base:
-            return read_table(self.spark, self.base, table)
-        return self.spark.createDataFrame([], schema)
+        if table not in self._opened:
+            self._opened[table] = (read_table(self.spark, self.base, table) if self.base
+                                   else self.spark.createDataFrame([], schema))
+        return self._opened[table]
 
     def appended(self, table: str, schema, loads: list[int] | None = None,
                  with_base: bool = True) -> DataFrame:
@@ -132,72 +135,81 @@ class _Clock:
         self.t = now
 
 
+def _load_dimension(wh: Warehouse, load: int, spec: DimSpec, state: ld.WarehouseState, staged: DataFrame,
+                    since: datetime | None) -> DataFrame:
+    """Write one dimension's new history rows and snapshot; return its
+    segments from ``since`` on, stored too."""
+    of_load = persist_table(dims.versions(state.current[spec.name], staged, spec),
+                            wh.path(f"versions_{spec.name}", load))
+    superseded = persist_table(dims.superseded_rows(of_load, spec), wh.path(spec.history_table, load))
+    current = persist_table(dims.current_rows(of_load, spec), wh.path(spec.current_table, load))
+    timeline = dims.timeline(current, state.history[spec.name].unionByName(superseded), spec)
+    if since is not None:
+        timeline = timeline.where(F.col("end_date").isNull() | (F.col("end_date") > F.lit(since).cast(TS)))
+    return persist_table(dims.resolve(timeline, spec), wh.path(f"segments_{spec.name}", load))
+
+
+def _write_audit(wh: Warehouse, load: int, plan: ld.LoadPlan, label: str) -> None:
+    """Write how many rows the load got, loaded, dropped as repeats and rejected."""
+    counts = plan.classified.agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"))
+    loaded = plan.staged.agg(F.count(F.lit(1)).alias("loaded_rows"))
+    write_table(counts.crossJoin(loaded).crossJoin(plan.mark).select(
+        F.lit(label).alias("load_label"), "input_rows", "loaded_rows",
+        (F.col("input_rows") - F.col("quarantined_rows") - F.col("loaded_rows")).alias("repeat_rows"),
+        "quarantined_rows", F.col("max_date").alias("mark_after")), wh.path("load_audit", load))
+
+
 def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
              params: fraud.RuleParams = fraud.RuleParams(), fact_only: bool = False,
              exporter: Exporter | None = None, label: str | None = None,
-             commit: bool = True) -> None:
+             commit: bool = True, landed: bool = False) -> None:
     """Apply one load of conformed rows to the warehouse and commit it.
 
     ``fact_only`` skips dimensions, history and the report (enough to follow
     the fact and the mark).  ``exporter`` receives the committed-plus-this
     report after the report rows are written.  ``commit=False`` does all the
     work but leaves the mark unwritten, as a load that fails at the end would.
+    ``landed`` says that ``typed`` is a stored table, which needs no landing.
     """
     before = wh.committed()
     if load in before:
         return
     clock = _Clock(f"load {load}")
     state = wh.state(before, dims=not fact_only)
-    old_mark = state.mark_value()
-    landed = persist_table(typed, wh.path("landing", load))
+    since = ld.look_back_start(state.mark_value(), params)
+    if not landed:
+        typed = persist_table(typed, wh.path("landing", load))
     clock.tick("landing")
     # Every landed row with its status and reasons, classified once.
-    classified = persist_table(inc.classify(landed, state.fact, state.meta),
-                               wh.path("classified", load))
+    classified = persist_table(inc.classify(typed, state.fact, state.meta), wh.path("classified", load))
     staged = persist_table(inc.stage(classified), wh.path("stg_increment", load))
     clock.tick("staging")
-    plan = ld.plan_load(landed, state, staged=staged, classified=classified)
-    write_table(plan.quarantine, wh.path("quarantine", load))
-    fact_new = persist_table(plan.fact_new, wh.path("fact_transactions", load))
-    clock.tick("quarantine and fact")
+    plan = ld.plan_load(typed, state, staged=staged, classified=classified)
+    # These outputs don't depend on each other: their jobs overlap.
+    with ThreadPoolExecutor(len(DIMENSIONS) + 3) as pool:
+        written = [pool.submit(write_table, plan.quarantine, wh.path("quarantine", load)),
+                   pool.submit(_write_audit, wh, load, plan, label or str(load))]
+        fact_new = pool.submit(persist_table, plan.fact_new, wh.path("fact_transactions", load))
+        segments = {} if fact_only else {
+            d.name: pool.submit(_load_dimension, wh, load, d, state, staged, since) for d in DIMENSIONS}
+    for job in written:
+        job.result()
+    fact_new = fact_new.result()
+    clock.tick("quarantine, fact and dimensions")
     if not fact_only:
-        # The dimensions don't depend on each other: their small jobs overlap.
-        with ThreadPoolExecutor(2 * len(DIMENSIONS)) as pool:
-            hist_new = {d.name: pool.submit(persist_table, plan.history_new[d.name], wh.path(d.history_table, load))
-                        for d in DIMENSIONS}
-            current = {d.name: pool.submit(persist_table, plan.current[d.name], wh.path(d.current_table, load))
-                       for d in DIMENSIONS}
-        hist_new, current = ({k: v.result() for k, v in x.items()} for x in (hist_new, current))
-        clock.tick("dimensions")
-        new = ld.WarehouseState(
-            fact=state.fact.unionByName(fact_new), meta=plan.mark, current=current,
-            history={d.name: state.history[d.name].unionByName(hist_new[d.name])
-                     for d in DIMENSIONS})
-        report = ld.report_for_load(state, new, fact_new, run_ts, params, old_mark,
-                                    store=lambda df: persist_table(df, wh.path("enriched", load)))
-        write_table(report, wh.path("report", load))
+        report = persist_table(
+            ld.report_for_load(state.fact, fact_new, {k: v.result() for k, v in segments.items()}, run_ts, params,
+                               since, store=lambda df: persist_table(df, wh.path("enriched", load))),
+            wh.path("report", load))
         clock.tick("report")
-    counts = plan.classified.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(F.col("status") == "staged", 1)).alias("_staged_rows"),
-        F.count(F.when(F.col("status") == "repeat", 1)).alias("_repeats"),
-        F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"))
-    loaded = staged.agg(F.count(F.lit(1)).alias("loaded_rows"))
-    audit = (counts.crossJoin(loaded).crossJoin(plan.mark)
-             .select(F.lit(label or str(load)).alias("load_label"),
-                     F.col("input_rows").cast("long"), F.col("loaded_rows").cast("long"),
-                     (F.col("_repeats") + F.col("_staged_rows") - F.col("loaded_rows"))
-                     .cast("long").alias("repeat_rows"),
-                     F.col("quarantined_rows").cast("long"),
-                     F.col("max_date").alias("mark_after")))
-    write_table(audit, wh.path("load_audit", load))
-    if exporter is not None and not fact_only:
-        committed_report = wh.report()
-        this = wh.spark.read.schema(REPORT_SCHEMA).parquet(wh.path("report", load))
-        exporter(committed_report.unionByName(this), run_ts, load)
+        if exporter is not None:
+            exporter(wh.report().unionByName(report), run_ts, load)
+            clock.tick("export")
     if commit:
         write_table(plan.mark, wh.path("meta_increment", load))
-    clock.tick("audit, export and mark")
+    clock.tick("mark")
 
 
 def extract_date(source_file) -> F.Column:
@@ -235,7 +247,7 @@ def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] =
         rows = landed.where(F.col("extract_date") == d).drop("extract_date")
         failing = fail_after is not None and load == fail_after
         run_load(wh, load, rows, run_ts(), params, fact_only, exporter, label=d,
-                 commit=not failing)
+                 commit=not failing, landed=True)
         if failing:
             raise RuntimeError(f"load {load} failed before its mark was written")
     return loads

@@ -1,16 +1,16 @@
 """One load: landed rows onto a warehouse state, as lazy DataFrames.
 
-``plan_load`` wires the operators into the complete set of outputs of one
-load - quarantine, staging set, fact rows, dimension snapshots, history rows,
-the new mark and the report rows - without executing anything.  The batch
-cycle (``plans.cycle``) and the stream (``streaming.inbox``) decide what to
-write and in which order; the named queries read single outputs from it.
+``plan_load`` wires the operators into the outputs of one load that come from
+its rows alone - quarantine, staging set, fact rows and the new mark - without
+executing anything; ``report_for_load`` does so for the report.  The batch cycle
+(``plans.cycle``) and the stream (``streaming.inbox``) decide what to write and
+in which order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from ledgerlake.functions.conform import conform
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import fraud
 from ledgerlake.operators import increment as inc
-from ledgerlake.operators.enrich import enrich_timelines
+from ledgerlake.operators.enrich import enrich_segments
 from ledgerlake.schemas import DIMENSIONS, TS
 from ledgerlake.sources.tables import read_table
 
@@ -63,8 +63,6 @@ class LoadPlan:
     staged: DataFrame
     fact_new: DataFrame
     mark: DataFrame
-    current: dict[str, DataFrame] = field(default_factory=dict)
-    history_new: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def plan_load(typed: DataFrame, state: WarehouseState,
@@ -79,57 +77,44 @@ def plan_load(typed: DataFrame, state: WarehouseState,
         classified = inc.classify(typed, state.fact, state.meta)
     if staged is None:
         staged = inc.stage(classified)
-    plan = LoadPlan(
+    return LoadPlan(
         classified=classified,
         quarantine=inc.quarantine(classified),
         staged=staged,
         fact_new=inc.fact_rows(staged),
         mark=inc.advance_mark(state.meta, staged),
     )
-    for d in DIMENSIONS:
-        plan.current[d.name] = dims.upsert(state.current[d.name], staged, d)
-        plan.history_new[d.name] = dims.history(state.current[d.name], staged, d)
-    return plan
 
 
-def state_after(state: WarehouseState, plan: LoadPlan) -> WarehouseState:
-    """The warehouse state once ``plan`` is applied (lazily)."""
-    return WarehouseState(
-        fact=state.fact.unionByName(plan.fact_new),
-        meta=plan.mark,
-        current=dict(plan.current),
-        history={d.name: state.history[d.name].unionByName(plan.history_new[d.name])
-                 for d in DIMENSIONS},
-    )
+def segments(state: WarehouseState) -> dict[str, DataFrame]:
+    """Each dimension's timeline (history plus the open current rows), resolved."""
+    return {d.name: dims.resolve(dims.timeline(state.current[d.name], state.history[d.name], d), d)
+            for d in DIMENSIONS}
 
 
-def timelines(state: WarehouseState) -> dict[str, DataFrame]:
-    """Each dimension's full timeline: history plus the open current row."""
-    return {d.name: dims.timeline(state.current[d.name], state.history[d.name], d)
-            for d in DIMENSIONS}
+def look_back_start(mark: datetime | None, params: fraud.RuleParams) -> datetime | None:
+    """The earliest time that a load onto ``mark`` has to look at.
+
+    Its transactions are all later than the mark, and the rules look back at
+    most ``params.horizon_minutes``.  None without a mark.
+    """
+    return None if mark is None else mark - timedelta(minutes=params.horizon_minutes)
 
 
-def report_for_load(old: WarehouseState, new: WarehouseState, fact_new: DataFrame,
-                    run_ts, params: fraud.RuleParams = fraud.RuleParams(),
-                    old_mark: datetime | None = None,
+def report_for_load(old_fact: DataFrame, fact_new: DataFrame, segments: dict[str, DataFrame], run_ts,
+                    params: fraud.RuleParams = fraud.RuleParams(), since: datetime | None = None,
                     store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Report rows of one load: its new transactions hit by any rule.
 
-    Rules look back at most ``params.horizon_minutes``, and every new
-    transaction is later than the old mark, so only fact rows from the old
-    mark minus that horizon on can influence the result; older rows are
-    filtered out at the scan.  Dimensions are those after the load.  ``store``
-    may write the enriched rows, so that the rules start from a stored table.
+    Older fact rows than ``since`` (see ``look_back_start``) are filtered out at
+    the scan.  ``segments`` are the dimensions' after the load.  ``store`` may
+    write the enriched rows, so that the rules start from a stored table.
     """
-    old_fact = old.fact
-    if old_mark is not None:
-        since = old_mark - timedelta(minutes=params.horizon_minutes)
+    if since is not None:
         old_fact = old_fact.where(F.col("trans_date") >= F.lit(since).cast(TS))
     fact = (old_fact.withColumn("_new", F.lit(False))
             .unionByName(fact_new.withColumn("_new", F.lit(True))))
-    tl = timelines(new)
-    enriched = enrich_timelines(fact, tl["cards"], tl["accounts"], tl["clients"],
-                                tl["terminals"], keep=("_new",))
+    enriched = enrich_segments(fact, segments, keep=("_new",))
     flagged = fraud.apply_rules(store(enriched), params).where(F.col("_new"))
     return fraud.report_rows(flagged, run_ts)
 

@@ -212,9 +212,7 @@ def _enriched_current(spark, folder, keep=()):
 
 def _enriched_as_of(spark, folder):
     state = ld.read_state(spark, folder)
-    tl = ld.timelines(state)
-    return enrich.enrich_timelines(state.fact, tl["cards"], tl["accounts"], tl["clients"],
-                                   tl["terminals"])
+    return enrich.enrich_segments(state.fact, ld.segments(state))
 
 
 def enrich_current(spark: SparkSession, folder: str) -> DataFrame:

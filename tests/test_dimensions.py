@@ -67,8 +67,8 @@ def test_edge_cases(spark):
         (7, 40, "K4", "P"), (6, 40, "K4", "Q"),             # same second: highest id wins
         (8, 50, "K4", "Q"),
     ]
-    up = dims.upsert(_current(spark, current), _staged(spark, staged), CARDS)
-    hi = dims.history(_current(spark, current), _staged(spark, staged), CARDS)
+    of_load = dims.versions(_current(spark, current), _staged(spark, staged), CARDS)
+    up, hi = dims.current_rows(of_load, CARDS), dims.superseded_rows(of_load, CARDS)
     exp_up, exp_hist = model(current, staged)
     assert sorted(tuple(r) for r in up.collect()) == exp_up
     assert sorted((tuple(r) for r in hi.collect()), key=lambda r: (r[0], r[2])) == exp_hist
@@ -88,8 +88,8 @@ def test_matches_model(spark, staged):
     current = [("K1", "A", ts("2024-01-01 00:00:00"), None)]
     if random.random() < 0.5:
         current.append(("K2", "B", ts("2024-01-01 00:00:00"), ts("2024-02-01 00:00:00")))
-    up = dims.upsert(_current(spark, current), _staged(spark, rows), CARDS)
-    hi = dims.history(_current(spark, current), _staged(spark, rows), CARDS)
+    of_load = dims.versions(_current(spark, current), _staged(spark, rows), CARDS)
+    up, hi = dims.current_rows(of_load, CARDS), dims.superseded_rows(of_load, CARDS)
     exp_up, exp_hist = model(current, rows)
     assert sorted(tuple(r) for r in up.collect()) == exp_up
     assert sorted((tuple(r) for r in hi.collect()), key=lambda r: (r[0], r[2])) == exp_hist
