@@ -136,13 +136,15 @@ class _Clock:
 
 
 def _load_dimension(wh: Warehouse, load: int, spec: DimSpec, state: ld.WarehouseState, staged: DataFrame,
-                    since: datetime | None) -> DataFrame:
-    """Write one dimension's new history rows and snapshot; return its
-    segments from ``since`` on, stored too."""
+                    since: datetime | None, resolve: bool) -> DataFrame | None:
+    """Write one dimension's new history rows and snapshot and, to ``resolve``
+    it for the report, its segments from ``since`` on, which are returned."""
     of_load = persist_table(dims.versions(state.current[spec.name], staged, spec),
                             wh.path(f"versions_{spec.name}", load))
     superseded = persist_table(dims.superseded_rows(of_load, spec), wh.path(spec.history_table, load))
     current = persist_table(dims.current_rows(of_load, spec), wh.path(spec.current_table, load))
+    if not resolve:
+        return None
     timeline = dims.timeline(current, state.history[spec.name].unionByName(superseded), spec)
     if since is not None:
         timeline = timeline.where(F.col("end_date").isNull() | (F.col("end_date") > F.lit(since).cast(TS)))
@@ -162,13 +164,13 @@ def _write_audit(wh: Warehouse, load: int, plan: ld.LoadPlan, label: str) -> Non
 
 
 def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
-             params: fraud.RuleParams = fraud.RuleParams(), fact_only: bool = False,
+             params: fraud.RuleParams = fraud.RuleParams(), only: tuple[DimSpec, ...] | None = None,
              exporter: Exporter | None = None, label: str | None = None,
              commit: bool = True, landed: bool = False) -> None:
     """Apply one load of conformed rows to the warehouse and commit it.
 
-    ``fact_only`` skips dimensions, history and the report (enough to follow
-    the fact and the mark).  ``exporter`` receives the committed-plus-this
+    ``only`` names the dimensions to load beside the fact and the mark, without
+    a report; by default all are loaded and reported on.  ``exporter`` receives the committed-plus-this
     report after the report rows are written.  ``commit=False`` does all the
     work but leaves the mark unwritten, as a load that fails at the end would.
     ``landed`` says that ``typed`` is a stored table, which needs no landing.
@@ -177,7 +179,7 @@ def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
     if load in before:
         return
     clock = _Clock(f"load {load}")
-    state = wh.state(before, dims=not fact_only)
+    state = wh.state(before, dims=only != ())
     since = ld.look_back_start(state.mark_value(), params)
     if not landed:
         typed = persist_table(typed, wh.path("landing", load))
@@ -192,16 +194,17 @@ def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
         written = [pool.submit(write_table, plan.quarantine, wh.path("quarantine", load)),
                    pool.submit(_write_audit, wh, load, plan, label or str(load))]
         fact_new = pool.submit(persist_table, plan.fact_new, wh.path("fact_transactions", load))
-        segments = {} if fact_only else {
-            d.name: pool.submit(_load_dimension, wh, load, d, state, staged, since) for d in DIMENSIONS}
+        segments = {d.name: pool.submit(_load_dimension, wh, load, d, state, staged, since, only is None)
+                    for d in (DIMENSIONS if only is None else only)}
     for job in written:
         job.result()
     fact_new = fact_new.result()
+    segments = {k: v.result() for k, v in segments.items()}
     clock.tick("quarantine, fact and dimensions")
-    if not fact_only:
+    if only is None:
         report = persist_table(
-            ld.report_for_load(state.fact, fact_new, {k: v.result() for k, v in segments.items()}, run_ts, params,
-                               since, store=lambda df: persist_table(df, wh.path("enriched", load))),
+            ld.report_for_load(state.fact, fact_new, segments, run_ts, params, since,
+                               store=lambda df: persist_table(df, wh.path("enriched", load))),
             wh.path("report", load))
         clock.tick("report")
         if exporter is not None:
@@ -228,7 +231,7 @@ def land_feed(wh: Warehouse, typed: DataFrame) -> DataFrame:
 
 
 def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] = ld.run_ts_now,
-              params: fraud.RuleParams = fraud.RuleParams(), fact_only: bool = False,
+              params: fraud.RuleParams = fraud.RuleParams(), only: tuple[DimSpec, ...] | None = None,
               exporter: Exporter | None = None,
               fail_after: int | None = None) -> list[int]:
     """Load every extract date of ``typed`` in ascending order.
@@ -246,7 +249,7 @@ def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] =
         loads.append(load)
         rows = landed.where(F.col("extract_date") == d).drop("extract_date")
         failing = fail_after is not None and load == fail_after
-        run_load(wh, load, rows, run_ts(), params, fact_only, exporter, label=d,
+        run_load(wh, load, rows, run_ts(), params, only, exporter, label=d,
                  commit=not failing, landed=True)
         if failing:
             raise RuntimeError(f"load {load} failed before its mark was written")

@@ -18,8 +18,9 @@ from ledgerlake.functions.names import full_name
 from ledgerlake.operators import analytics, enrich, fraud, graph, quality
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import increment as inc
+from ledgerlake.plans import cycle
 from ledgerlake.plans import load as ld
-from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS
+from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACT_SCHEMA, META_SCHEMA, TERMINALS
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.tables import persist_table, read_table
 
@@ -65,32 +66,27 @@ def stage_increment(spark: SparkSession, folder: str) -> DataFrame:
     return persist_table(plan.staged, new_work_dir(spark, "stg_increment"))
 
 
-def _staged_plan(spark: SparkSession, folder: str):
-    """A single load whose classification and staging table are written first."""
-    state = ld.read_state(spark, folder)
-    typed = _landed(spark, folder)
-    classified = persist_table(inc.classify(typed, state.fact, state.meta),
-                               new_work_dir(spark, "classified"))
-    staged = persist_table(inc.stage(classified), new_work_dir(spark, "stg_increment"))
-    return state, ld.plan_load(typed, state, staged=staged, classified=classified)
-
-
 def increment_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed rows newer than the load mark."""
     return inc.increment_filter(ld.typed_feed(spark, folder),
                                 read_table(spark, folder, "meta_increment"))
 
 
+def _loaded(spark: SparkSession, folder: str, *only):
+    """A warehouse on top of ``folder`` that committed the whole feed as one load."""
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "warehouse"), base=folder)
+    cycle.run_load(wh, 1, ld.typed_feed(spark, folder), ld.run_ts_now(), only=only)
+    return wh
+
+
 def fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows the load appends."""
-    _, plan = _staged_plan(spark, folder)
-    return persist_table(plan.fact_new, new_work_dir(spark, "fact_append"))
+    """Fact rows the load appended."""
+    return _loaded(spark, folder).appended("fact_transactions", FACT_SCHEMA, with_base=False)
 
 
 def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
-    """The load mark after the load."""
-    _, plan = _staged_plan(spark, folder)
-    return plan.mark
+    """The load mark, written after everything else of the load."""
+    return _loaded(spark, folder).snapshot("meta_increment", META_SCHEMA)
 
 
 def repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +97,7 @@ def repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _extract(spec):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        _, plan = _staged_plan(spark, folder)
+        _, plan = _single_load(spark, folder)
         return dims.latest_per_key(plan.staged, spec)
     job.__name__ = f"extract_{spec.name}"
     job.__doc__ = f"One row per staged {spec.name[:-1]} with its latest attributes."
@@ -116,8 +112,7 @@ extract_terminals = _extract(TERMINALS)
 
 def _upsert(spec):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        _, plan = _staged_plan(spark, folder)
-        return persist_table(plan.current[spec.name], new_work_dir(spark, spec.current_table))
+        return _loaded(spark, folder, spec).snapshot(spec.current_table, spec.current_schema())
     job.__name__ = f"upsert_{spec.name}"
     job.__doc__ = f"The {spec.name} dimension after the load, written as a snapshot."
     return job
@@ -131,10 +126,9 @@ upsert_terminals = _upsert(TERMINALS)
 
 def _history(spec):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        _, plan = _staged_plan(spark, folder)
-        return persist_table(plan.history_new[spec.name], new_work_dir(spark, spec.history_table))
+        return _loaded(spark, folder, spec).appended(spec.history_table, spec.history_schema(), with_base=False)
     job.__name__ = f"history_{spec.name}"
-    job.__doc__ = f"The {spec.name} history rows the load appends."
+    job.__doc__ = f"The {spec.name} history rows the load appended."
     return job
 
 
@@ -151,7 +145,6 @@ def fraud_report(spark: SparkSession, folder: str, run_ts: datetime | None = Non
     dimensions, history, report, mark), so the report rows are appended to
     the warehouse's report table; that table is returned.
     """
-    from ledgerlake.plans import cycle
     wh = cycle.Warehouse(spark, new_work_dir(spark, "warehouse"), base=folder)
     cycle.run_load(wh, 1, ld.typed_feed(spark, folder), run_ts or ld.run_ts_now())
     return wh.report()
@@ -395,15 +388,14 @@ def client_link_components(spark: SparkSession, folder: str) -> DataFrame:
 # the daily load cycle
 # --------------------------------------------------------------------------
 
-def _cycle(spark: SparkSession, folder: str, fact_only: bool = False,
+def _cycle(spark: SparkSession, folder: str, only: tuple | None = None,
            export: bool = False):
-    from ledgerlake.plans import cycle
     wh = cycle.Warehouse(spark, new_work_dir(spark, "warehouse"), base=folder)
     exporter = None
     if export:
         from ledgerlake.sources import xlsx
         exporter = xlsx.folder_exporter(wh.path("exports"))
-    cycle.run_cycle(wh, ld.typed_feed(spark, folder), fact_only=fact_only, exporter=exporter)
+    cycle.run_cycle(wh, ld.typed_feed(spark, folder), only=only, exporter=exporter)
     return wh
 
 
@@ -429,7 +421,7 @@ def fraud_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per sequential daily load: input, loaded, repeat and quarantined rows
     and the mark after it."""
-    wh = _cycle(spark, folder, fact_only=True)
+    wh = _cycle(spark, folder, only=())
     return wh.reconciliation().select(
         F.to_date("load_label", "yyyyMMdd").alias("extract_date"),
         "input_rows", "loaded_rows", "repeat_rows", "quarantined_rows", "mark_after")
@@ -437,7 +429,6 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_overwrite(spark: SparkSession, folder: str, extract: str = "20240301") -> DataFrame:
     """Replace the landing table with one extract date's conformed rows."""
-    from ledgerlake.plans import cycle
     typed = ld.typed_feed(spark, folder).where(
         cycle.extract_date(F.col("source_file")) == F.lit(extract))
     cols = [c for c in typed.columns if c != "cast_errors"]
@@ -519,7 +510,6 @@ def stream_city_hop_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_cycle_from(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
     """Load the workbooks arriving in ``inbox`` onto the state in ``folder``
     and return the committed report."""
-    from ledgerlake.plans import cycle
     from ledgerlake.sources import xlsx
     from ledgerlake.streaming import inbox as ib
     root = new_work_dir(spark, "stream_warehouse")

@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 # into broadcasts.  Constraint propagation is off: on the wide load plans
 # (20 typed columns carried through many aliases and joins) inferring
 # filters from constraints grows combinatorially and dominated planning time,
-# while the filters it would add are already written explicitly.
+# while the filters it would add are already written explicitly.  A load of the
+# daily cycle compiles more than the 100 classes that Spark keeps by default, so
+# without more room every load would compile all of them again.
 SESSION_DEFAULTS = {
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

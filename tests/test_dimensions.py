@@ -111,3 +111,32 @@ def test_timeline_and_as_of(spark):
     problems = {(r["key_value"], r["problem"]) for r in
                 dims.interval_problems(_current(spark, current), hist, CARDS).collect()}
     assert problems == {("K1", "overlap"), ("K9", "null_end")}
+
+
+def test_resolved_timeline_holds_the_preferred_version_at_any_time(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(60):
+        for v in range(rng.randint(1, 6)):
+            start, length = rng.randint(0, 20), rng.choice([0, 1, 3, 10, None])
+            end = None if length is None else T0 + timedelta(seconds=start + length)
+            rows.append((f"K{k}", f"A{v}", T0 + timedelta(seconds=start), end, length is None and rng.random() < 0.5))
+    rows.append((None, "A", T0, None, True))
+    tl = spark.createDataFrame(rows, "card_num string, account_num string, start_date timestamp_ntz, "
+                                     "end_date timestamp_ntz, is_current boolean")
+    found = {}
+    for r in dims.resolve(tl, CARDS).collect():
+        for sec in range(-1, 40):
+            t = T0 + timedelta(seconds=sec)
+            if (r["seg_start"] is None or r["seg_start"] <= t) and (r["seg_end"] is None or t < r["seg_end"]):
+                assert (r["card_num"], sec) not in found
+                found[r["card_num"], sec] = r["account_num"]
+                assert r["_found"] == (r["account_num"] is not None)
+    expected = {}
+    for key in {r[0] for r in rows if r[0] and r[2] != r[3]}:
+        for sec in range(-1, 40):
+            t = T0 + timedelta(seconds=sec)
+            live = [r for r in rows if r[0] == key and r[2] <= t and (r[3] is None or t < r[3])]
+            best = max(live, key=lambda r: (r[2], r[4], r[3] is None, r[3] or T0, r[1]), default=None)
+            expected[key, sec] = best and best[1]
+    assert found == expected
