@@ -17,6 +17,9 @@ column of the fact is read, and only ids of this load are looked up there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,32 @@ def base_reasons(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reasons", F.concat(casts, nulls, lengths))
 
 
+def _loaded_ids(clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """(trans_id, _repeat = true) of the clean rows' ids that the fact has."""
+    ids = clean.select(F.col("trans_id").cast("string").alias("_tid")).distinct()
+    return (fact.select(F.col("trans_id").alias("_tid"))
+            .join(ids, "_tid", "left_semi")
+            .distinct()
+            .select(F.col("_tid").cast("bigint").alias("trans_id"), F.lit(True).alias("_repeat")))
+
+
+def _judged(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` with ``reasons`` and ``status``, from rows that know whether
+    their id is a ``_repeat`` or in ``_conflict``, and the ``mark``."""
+    late = F.col("mark").isNotNull() & ~(F.col("date") > F.col("mark"))
+    status = (F.when(~F.col("_clean"), F.lit("quarantined"))
+              .when(F.col("_repeat"), F.lit("repeat"))
+              .when(F.col("_conflict") | late, F.lit("quarantined"))
+              .otherwise(F.lit("staged")))
+    reasons = (F.when(~F.col("_clean"), F.col("reasons"))
+               .when(F.col("_repeat"), F.array().cast("array<string>"))
+               .when(F.col("_conflict"), F.array(F.lit("duplicate")))
+               .when(late, F.array(F.lit("late")))
+               .otherwise(F.array().cast("array<string>")))
+    return rows.select(*[c for c in columns if c != "reasons"],
+                       F.array_sort(reasons).alias("reasons"), status.alias("status"))
+
+
 def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     """Sort conformed rows of one load into quarantined / repeat / staged.
 
@@ -60,32 +89,62 @@ def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     # Per id: is it already loaded, and do its clean rows disagree?  Copies
     # collapse map-side, before the shuffle.
     per_id = clean.select(*EXTRACT_COLUMNS).distinct().groupBy("trans_id").agg(F.count("*").alias("_variants"))
-    ids = clean.select(F.col("trans_id").cast("string").alias("_tid")).distinct()
-    loaded = (fact.select(F.col("trans_id").alias("_tid"))
-              .join(ids, "_tid", "left_semi")
-              .distinct()
-              .select(F.col("_tid").cast("bigint").alias("trans_id"), F.lit(True).alias("_repeat")))
-    per_id = per_id.join(loaded, "trans_id", "left").select(
+    per_id = per_id.join(_loaded_ids(clean, fact), "trans_id", "left").select(
         "trans_id",
         F.coalesce("_repeat", F.lit(False)).alias("_repeat"),
         (F.col("_variants") > 1).alias("_conflict"))
 
     mark = F.broadcast(load_mark(meta))
-    out = rows.join(per_id, "trans_id", "left").crossJoin(mark)
-    late = F.col("mark").isNotNull() & ~(F.col("date") > F.col("mark"))
-    status = (F.when(~F.col("_clean"), F.lit("quarantined"))
-              .when(F.col("_repeat"), F.lit("repeat"))
-              .when(F.col("_conflict") | late, F.lit("quarantined"))
-              .otherwise(F.lit("staged")))
-    reasons = (F.when(~F.col("_clean"), F.col("reasons"))
-               .when(F.col("_repeat"), F.array().cast("array<string>"))
-               .when(F.col("_conflict"), F.array(F.lit("duplicate")))
-               .when(late, F.array(F.lit("late")))
-               .otherwise(F.array().cast("array<string>")))
-    return out.select(
-        *[c for c in typed.columns if c != "reasons"],
-        F.array_sort(reasons).alias("reasons"),
-        status.alias("status"))
+    return _judged(rows.join(per_id, "trans_id", "left").crossJoin(mark), typed.columns)
+
+
+def _marks_before(extracts: list[str], mark: datetime | None, latest: dict[str, datetime]) -> list[tuple]:
+    """(extract, mark before it), from each extract's latest staged time."""
+    out = []
+    for extract in extracts:
+        out.append((extract, mark))
+        mark = max((t for t in (mark, latest.get(extract)) if t is not None), default=None)
+    return out
+
+
+def classify_extracts(typed: DataFrame, fact: DataFrame, mark: datetime | None, extracts: list[str],
+                      store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``classify`` for many extracts at once, as if loaded one after another.
+
+    ``typed`` has an ``extract_date``, one of ``extracts`` (in order of
+    loading).  An id is staged by the first extract that can stage it and a
+    repeat from then on.  What an extract can stage depends on the mark before
+    it, which the extracts before have moved.  The marks are therefore guessed
+    from all ids and corrected until they agree with what gets staged: each
+    pass settles at least one more extract, and data in order needs one.  Only
+    one time per extract reaches the driver; ``store`` keeps the ids' table.
+    """
+    rows = base_reasons(typed).withColumn("_clean", F.size("reasons") == 0)
+    clean = rows.where("_clean")
+    per_id = (clean.select("extract_date", *EXTRACT_COLUMNS).distinct()
+              .groupBy("extract_date", "trans_id")
+              .agg(F.max("date").alias("_date"), (F.count("*") > 1).alias("_conflict")))
+    per_id = store(per_id.join(_loaded_ids(clean, fact), "trans_id", "left")
+                   .withColumn("_repeat", F.coalesce("_repeat", F.lit(False))))
+    fresh = per_id.where(~F.col("_repeat") & ~F.col("_conflict"))
+
+    def latest(staged: DataFrame) -> dict[str, datetime]:
+        return dict(staged.groupBy("extract_date").agg(F.max("_date")).collect())
+
+    marks = _marks_before(extracts, mark, latest(fresh))
+    while True:
+        before = F.broadcast(typed.sparkSession.createDataFrame(marks, "extract_date string, mark timestamp_ntz"))
+        first = (fresh.join(before, "extract_date").where(F.col("mark").isNull() | (F.col("_date") > F.col("mark")))
+                 .groupBy("trans_id").agg(F.min(F.struct("extract_date", "_date")).alias("_first")))
+        corrected = _marks_before(extracts, mark, latest(first.select("_first.*")))
+        if corrected == marks:
+            break
+        marks = corrected
+    known = per_id.join(first, "trans_id", "left").select(
+        "extract_date", "trans_id", "_conflict",
+        (F.col("_repeat") | F.coalesce(F.col("extract_date") > F.col("_first.extract_date"), F.lit(False)))
+        .alias("_repeat"))
+    return _judged(rows.join(known, ["extract_date", "trans_id"], "left").join(before, "extract_date"), typed.columns)
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

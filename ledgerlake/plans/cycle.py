@@ -1,4 +1,4 @@
-"""The daily load cycle on plain Parquet, with a commit protocol.
+"""The load cycle on plain Parquet, with a commit protocol.
 
 A warehouse lives in one folder (``root``) on shared storage, on top of an
 optional base state (the tables as they stood before the first load, read
@@ -10,7 +10,7 @@ to ``<root>/<table>/load=N`` in overwrite mode, in this order:
 
 and writes ``<root>/meta_increment/load=N`` last.  Readers only see loads
 whose mark exists, so a load that failed part way is invisible and is simply
-redone whole (its folders are overwritten); a load whose mark exists is
+redone whole (its folders are overwritten); extracts of a committed load are
 skipped when the cycle runs again.  Dimension tables are snapshots (the
 newest committed load wins); fact, history, quarantine and report are the
 union of the committed loads.  One writer at a time.
@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -110,7 +110,14 @@ class Warehouse:
         return self.appended("report", REPORT_SCHEMA, with_base=False)
 
     def quarantine(self) -> DataFrame:
-        return self.appended("quarantine", QUARANTINE_SCHEMA, with_base=False)
+        """Rejected rows of every committed load, and landed rows of no extract."""
+        rejected = self.appended("quarantine", QUARANTINE_SCHEMA, with_base=False)
+        try:
+            landed = self.spark.read.parquet(self.path("feed_landed"))
+        except AnalysisException:
+            return rejected
+        return rejected.unionByName(landed.where("extract_date is null").select(
+            "source_file", "sheet_row", "trans_id", F.array(F.lit("no_extract_date")).alias("reasons")))
 
     def reconciliation(self) -> DataFrame:
         loads = self.committed()
@@ -151,48 +158,65 @@ def _load_dimension(wh: Warehouse, load: int, spec: DimSpec, state: ld.Warehouse
     return persist_table(dims.resolve(timeline, spec), wh.path(f"segments_{spec.name}", load))
 
 
-def _write_audit(wh: Warehouse, load: int, plan: ld.LoadPlan, label: str) -> None:
-    """Write how many rows the load got, loaded, dropped as repeats and rejected."""
+def _audit(plan: ld.LoadPlan, label: str) -> DataFrame:
+    """How many rows the load got, loaded, dropped as repeats and rejected."""
     counts = plan.classified.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"))
     loaded = plan.staged.agg(F.count(F.lit(1)).alias("loaded_rows"))
-    write_table(counts.crossJoin(loaded).crossJoin(plan.mark).select(
+    return counts.crossJoin(loaded).crossJoin(plan.mark).select(
         F.lit(label).alias("load_label"), "input_rows", "loaded_rows",
         (F.col("input_rows") - F.col("quarantined_rows") - F.col("loaded_rows")).alias("repeat_rows"),
-        "quarantined_rows", F.col("max_date").alias("mark_after")), wh.path("load_audit", load))
+        "quarantined_rows", F.col("max_date").alias("mark_after"))
+
+
+def _audit_of_extracts(classified: DataFrame, mark: datetime | None) -> DataFrame:
+    """``_audit`` for each extract of a load; ``mark`` is the one before all."""
+    staged = F.col("status") == "staged"
+    so_far = Window.orderBy("load_label").rowsBetween(Window.unboundedPreceding, 0)  # one row an extract
+    return (classified.groupBy(F.col("extract_date").alias("load_label"))
+            .agg(F.count(F.lit(1)).alias("input_rows"),
+                 F.countDistinct(F.when(staged, F.col("trans_id"))).alias("loaded_rows"),
+                 F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"),
+                 F.max(F.when(staged, F.col("date"))).alias("_latest"))
+            .select("load_label", "input_rows", "loaded_rows",
+                    (F.col("input_rows") - F.col("quarantined_rows") - F.col("loaded_rows")).alias("repeat_rows"),
+                    "quarantined_rows",
+                    F.greatest(F.max("_latest").over(so_far), F.lit(mark).cast(TS)).alias("mark_after")))
 
 
 def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
              params: fraud.RuleParams = fraud.RuleParams(), only: tuple[DimSpec, ...] | None = None,
-             exporter: Exporter | None = None, label: str | None = None,
-             commit: bool = True, landed: bool = False) -> None:
+             exporter: Exporter | None = None, label: str | None = None) -> None:
     """Apply one load of conformed rows to the warehouse and commit it.
 
     ``only`` names the dimensions to load beside the fact and the mark, without
-    a report; by default all are loaded and reported on.  ``exporter`` receives the committed-plus-this
-    report after the report rows are written.  ``commit=False`` does all the
-    work but leaves the mark unwritten, as a load that fails at the end would.
-    ``landed`` says that ``typed`` is a stored table, which needs no landing.
+    a report; by default all are loaded and reported on.  ``exporter`` receives the
+    committed report and this load's after the report rows are written.
     """
     before = wh.committed()
     if load in before:
         return
-    clock = _Clock(f"load {load}")
     state = wh.state(before, dims=only != ())
-    since = ld.look_back_start(state.mark_value(), params)
-    if not landed:
-        typed = persist_table(typed, wh.path("landing", load))
-    clock.tick("landing")
+    typed = persist_table(typed, wh.path("landing", load))
     # Every landed row with its status and reasons, classified once.
     classified = persist_table(inc.classify(typed, state.fact, state.meta), wh.path("classified", load))
+    _apply(wh, load, classified, state, lambda plan: _audit(plan, label or str(load)), run_ts, params, only, exporter)
+
+
+def _apply(wh: Warehouse, load: int, classified: DataFrame, state: ld.WarehouseState,
+           audit: Callable[[ld.LoadPlan], DataFrame], run_ts: datetime, params: fraud.RuleParams,
+           only: tuple[DimSpec, ...] | None, exporter: Exporter | None, commit: bool = True) -> None:
+    """Write all outputs of a load from its classified rows, the mark last."""
+    clock = _Clock(f"load {load}")
+    since = ld.look_back_start(state.mark_value(), params)
     staged = persist_table(inc.stage(classified), wh.path("stg_increment", load))
     clock.tick("staging")
-    plan = ld.plan_load(typed, state, staged=staged, classified=classified)
+    plan = ld.plan_load(classified, state, staged=staged, classified=classified)
     # These outputs don't depend on each other: their jobs overlap.
     with ThreadPoolExecutor(len(DIMENSIONS) + 3) as pool:
         written = [pool.submit(write_table, plan.quarantine, wh.path("quarantine", load)),
-                   pool.submit(_write_audit, wh, load, plan, label or str(load))]
+                   pool.submit(lambda: write_table(audit(plan), wh.path("load_audit", load)))]
         fact_new = pool.submit(persist_table, plan.fact_new, wh.path("fact_transactions", load))
         segments = {d.name: pool.submit(_load_dimension, wh, load, d, state, staged, since, only is None)
                     for d in (DIMENSIONS if only is None else only)}
@@ -222,9 +246,9 @@ def extract_date(source_file) -> F.Column:
 
 def land_feed(wh: Warehouse, typed: DataFrame) -> DataFrame:
     """Write the conformed feed once, partitioned by extract date, so that
-    each load reads only its own partition."""
+    each load reads only its own partitions.  Rows without a date have NULL."""
     path = wh.path("feed_landed")
-    (typed.withColumn("extract_date", extract_date(F.col("source_file")))
+    (typed.withColumn("extract_date", F.nullif(extract_date(F.col("source_file")), F.lit("")))
      .write.mode("overwrite").partitionBy("extract_date").parquet(path))
     schema = StructType(list(TYPED_FEED_SCHEMA.fields) + [StructField("extract_date", StringType())])
     return wh.spark.read.schema(schema).parquet(path)
@@ -232,25 +256,35 @@ def land_feed(wh: Warehouse, typed: DataFrame) -> DataFrame:
 
 def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] = ld.run_ts_now,
               params: fraud.RuleParams = fraud.RuleParams(), only: tuple[DimSpec, ...] | None = None,
-              exporter: Exporter | None = None,
-              fail_after: int | None = None) -> list[int]:
-    """Load every extract date of ``typed`` in ascending order.
-
-    Dates already committed are skipped, so rerunning the cycle resumes after
-    the last written mark.  Returns the load ids in order.  ``fail_after``
-    makes the given load fail just before its mark is written (a recovery
-    drill): the cycle stops there and a later run redoes that load whole.
+              exporter: Exporter | None = None, commit: bool = True) -> list[str]:
+    """Load every extract date of ``typed`` that the warehouse doesn't have.
+
+    The tables end up as if the extracts had been loaded one after another in
+    order of their dates, but all that wait are loaded together: a load's staged
+    transactions are later than all before it, so versions, look-backs and
+    lookups by time come out the same, and ``classify_extracts`` settles the
+    marks between the extracts.  A backlog thus costs one pass, and one commit
+    and one export, however many days it spans.
+
+    Returns the extract dates loaded.  Those committed before are skipped.
+    ``commit=False`` does all the work but leaves the mark unwritten, as a load
+    that fails at the end would: the next run redoes it whole.  Rows whose file
+    name has no date belong to no extract; ``Warehouse.quarantine`` lists them.
     """
     landed = land_feed(wh, typed)
-    dates = sorted(r[0] for r in landed.select("extract_date").distinct().collect() if r[0])
-    loads = []
-    for d in dates:
-        load = int(d)
-        loads.append(load)
-        rows = landed.where(F.col("extract_date") == d).drop("extract_date")
-        failing = fail_after is not None and load == fail_after
-        run_load(wh, load, rows, run_ts(), params, only, exporter, label=d,
-                 commit=not failing, landed=True)
-        if failing:
-            raise RuntimeError(f"load {load} failed before its mark was written")
-    return loads
+    before = wh.committed()
+    done = {r[0] for r in wh.reconciliation().select("load_label").collect()} if before else set()
+    dates = {r[0] for r in landed.select("extract_date").distinct().collect()} - done - {None}
+    if not dates:
+        return []
+    waiting = sorted(dates)
+    load = max([int(waiting[-1]), *(n + 1 for n in before)])
+    state = wh.state(before, dims=only != ())
+    mark = state.mark_value()
+    classified = persist_table(
+        inc.classify_extracts(landed.where(F.col("extract_date").isin(waiting)), state.fact, mark, waiting,
+                              store=lambda ids: persist_table(ids, wh.path("extract_ids", load))),
+        wh.path("classified", load))
+    _apply(wh, load, classified, state, lambda _: _audit_of_extracts(classified, mark), run_ts(), params, only,
+           exporter, commit)
+    return waiting

@@ -400,8 +400,8 @@ def _cycle(spark: SparkSession, folder: str, only: tuple | None = None,
 
 
 def daily_load_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every landed extract in date order and return the cumulative
-    report of all loads (exported to workbooks after each load)."""
+    """Load every landed extract, as if in date order one after another, export
+    the report to workbooks and return it."""
     return _cycle(spark, folder, export=True).report()
 
 

@@ -1,13 +1,12 @@
-"""The daily load cycle: replay, recovery and what each load writes."""
-
-import pytest
+"""The load cycle: a backlog in one pass, replay, recovery and what loads write."""
 
 from helpers import feed, ts
 from ledgerlake.functions.conform import conform
 from ledgerlake.plans import cycle
+from ledgerlake.schemas import CLIENTS, FACT_SCHEMA
 from ledgerlake.session import new_work_dir
 
-DAYS = [f"incoming/extract_2024030{d}_000.xlsx" for d in (1, 2)]
+DAYS = [f"incoming/extract_2024030{d}_000.xlsx" for d in (1, 2, 3)]
 ROWS = [
     {"trans_id": "1", "passport_valid_to": "2024-02-01"},
     {"trans_id": "2", "date": "2024-03-01 10:30:00", "terminal": "P00002", "city": "Казань"},
@@ -16,33 +15,57 @@ ROWS = [
     {"trans_id": "1", "passport_valid_to": "2024-02-01", "_file": DAYS[1]},
     {"trans_id": "4", "date": "2024-03-01 09:00:00", "_file": DAYS[1]},
     {"trans_id": "5", "date": "2024-03-02 10:00:00", "phone": "+79000000002", "_file": DAYS[1]},
+    # An id used again, at a time that must not move the mark.
+    {"trans_id": "2", "date": "2024-03-09 10:00:00", "_file": DAYS[1]},
+    {"trans_id": "6", "date": "2024-03-03 10:00:00", "_file": DAYS[2]},
+    {"trans_id": "7", "date": "2024-03-03 11:00:00", "city": "Казань", "_file": DAYS[2]},
+    {"trans_id": "7", "date": "2024-03-03 11:00:00", "_file": DAYS[2]},
+    # Late on the day before, and again now.
+    {"trans_id": "4", "date": "2024-03-01 09:00:00", "_file": DAYS[2]},
 ]
-TABLES = ["fact_transactions", "dim_clients", "dim_clients_history", "dim_cards", "quarantine", "report", "load_audit"]
+RUN = ts("2024-04-01 00:00:00")
 
 
 def _stored(wh):
-    return {t: sorted(map(repr, wh.spark.read.parquet(wh.path(t)).collect())) for t in TABLES}
-
-
-def test_recovered_and_replayed_cycles_equal_a_clean_one(spark):
-    typed = conform(feed(spark, ROWS))
-    clean = cycle.Warehouse(spark, new_work_dir(spark, "clean"))
-    cycle.run_cycle(clean, typed, run_ts=lambda: ts("2024-04-01 00:00:00"))
-    expected = _stored(clean)
-
-    assert sorted(r["trans_id"] for r in spark.read.parquet(clean.path("fact_transactions")).collect()) == ["1", "2", "5"]
-    assert [tuple(r)[1:5] for r in clean.reconciliation().orderBy("load_label").collect()] == [(4, 2, 1, 1), (3, 1, 1, 1)]
-    assert {(r["trans_id"], *r["reasons"]) for r in clean.quarantine().collect()} == {(3, "cast:amount"), (4, "late")}
-    history = spark.read.parquet(clean.path("dim_clients_history"))
-    assert sorted((r["passport_valid_to"], r["end_date"]) for r in history.collect()) == [
-        (ts("2024-02-01 00:00:00"), ts("2024-03-01 10:30:00")), (ts("2030-01-01 00:00:00"), ts("2024-03-02 10:00:00"))]
-    assert {(r["fraud_dt"], r["fraud_type"]) for r in clean.report().collect()} == {
+    tables = {"fact": wh.appended("fact_transactions", FACT_SCHEMA),
+              "clients": wh.snapshot(CLIENTS.current_table, CLIENTS.current_schema()),
+              "history": wh.appended(CLIENTS.history_table, CLIENTS.history_schema()),
+              "quarantine": wh.quarantine(), "report": wh.report(), "audit": wh.reconciliation()}
+    return {name: sorted(map(repr, table.collect())) for name, table in tables.items()}
+
+
+def test_a_backlog_in_one_pass_equals_one_load_a_day(spark):
+    daily = cycle.Warehouse(spark, new_work_dir(spark, "daily"))
+    for day in DAYS:
+        label = day.split("_")[1]
+        rows = [r for r in ROWS if r.get("_file", DAYS[0]) == day]
+        cycle.run_load(daily, int(label), conform(feed(spark, rows)), RUN, label=label)
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "backlog"))
+    assert cycle.run_cycle(wh, conform(feed(spark, ROWS)), run_ts=lambda: RUN) == ["20240301", "20240302", "20240303"]
+
+    # Sheet rows are numbered by the helper, differently for each call.
+    def unnumbered(stored):
+        return {**stored, "quarantine": len(stored["quarantine"])}
+
+    assert unnumbered(_stored(wh)) == unnumbered(_stored(daily))
+    assert sorted(r["trans_id"] for r in wh.appended("fact_transactions", FACT_SCHEMA).collect()) == ["1", "2", "5", "6"]
+    assert [tuple(r)[1:5] for r in wh.reconciliation().orderBy("load_label").collect()] == [
+        (4, 2, 1, 1), (4, 1, 2, 1), (4, 1, 0, 3)]
+    assert sorted((r["trans_id"], *r["reasons"]) for r in wh.quarantine().collect()) == [
+        (3, "cast:amount"), (4, "late"), (4, "late"), (7, "duplicate"), (7, "duplicate")]
+    assert {(r["fraud_dt"], r["fraud_type"]) for r in wh.report().collect()} == {
         (ts("2024-03-01 10:00:00"), "expired_passport"), (ts("2024-03-01 10:30:00"), "city_hop")}
 
+
+def test_recovery_replay_and_a_later_extract(spark):
+    undated = {"trans_id": "8", "_file": "incoming/copy.xlsx"}
+    typed = conform(feed(spark, [*ROWS[:7], undated]))
     wh = cycle.Warehouse(spark, new_work_dir(spark, "recovered"))
-    with pytest.raises(RuntimeError):
-        cycle.run_cycle(wh, typed, run_ts=lambda: ts("2024-04-01 00:00:00"), fail_after=20240302)
-    assert wh.committed() == [20240301]
-    for _ in range(2):  # redo the failed load, then replay everything
-        cycle.run_cycle(wh, typed, run_ts=lambda: ts("2024-04-01 00:00:00"))
-        assert _stored(wh) == expected
+    cycle.run_cycle(wh, typed, run_ts=lambda: RUN, commit=False)
+    assert wh.committed() == [] and wh.report().count() == 0
+    assert cycle.run_cycle(wh, typed, run_ts=lambda: RUN) == ["20240301", "20240302"]
+    stored = _stored(wh)
+    assert any("no_extract_date" in r for r in stored["quarantine"])
+    assert cycle.run_cycle(wh, typed, run_ts=lambda: RUN) == [] and _stored(wh) == stored
+    assert cycle.run_cycle(wh, conform(feed(spark, ROWS)), run_ts=lambda: RUN) == ["20240303"]
+    assert sorted(r["trans_id"] for r in wh.appended("fact_transactions", FACT_SCHEMA).collect()) == ["1", "2", "5", "6"]
