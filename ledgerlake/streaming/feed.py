@@ -7,10 +7,11 @@
 * ``terminal_windows`` / ``city_hop_alerts`` - results that a late or
   conflicting row can change after the fact (a copy of an id with other
   values removes the id; a late row changes its successor's predecessor).
-  Arriving rows are appended, per micro-batch, to a table in the job's
-  folder (idempotently, by batch id), and the result table is rebuilt from it
-  with the same batch operators; the final result is therefore independent
-  of arrival order and survives restarts from the checkpoint.
+  Each micro-batch is typed and appended to a table in the job's folder
+  (idempotently, by batch id), so its work depends on that batch alone.  The
+  result is computed from the table once the stream has caught up, with the
+  batch operators; it is therefore independent of arrival order and survives
+  restarts from the checkpoint.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from ledgerlake.functions.conform import conform
 from ledgerlake.operators.analytics import distinct_clean_rows
 from ledgerlake.operators.increment import base_reasons
 from ledgerlake.operators.sequence import with_previous
-from ledgerlake.schemas import FEED_ROWS_SCHEMA
-from ledgerlake.sources.tables import persist_table
+from ledgerlake.schemas import FEED_ROWS_SCHEMA, TYPED_FEED_SCHEMA
+from ledgerlake.sources.tables import persist_table, write_table
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "feed_rows*.parquet",
@@ -76,17 +77,15 @@ def dedup_transactions(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
 def accumulate(rows: DataFrame, seen: str, out: str, checkpoint: str,
                compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Type each micro-batch once into ``seen`` (folder per batch id, so a
-    replayed batch overwrites itself) and rebuild ``out`` = compute(all typed
-    rows seen)."""
-    spark = rows.sparkSession
+    replayed batch overwrites itself), then write ``out`` = compute(all clean
+    transactions seen) and return it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = persist_table(conform(batch), f"{seen}/batch={batch_id}")
-        everything = spark.read.schema(typed.schema).parquet(f"{seen}/batch=*")
-        compute(everything).write.mode("overwrite").parquet(out)
+        write_table(conform(batch), f"{seen}/batch={batch_id}")
 
     _run(rows.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(out)
+    everything = rows.sparkSession.read.schema(TYPED_FEED_SCHEMA).parquet(f"{seen}/batch=*")
+    return persist_table(compute(distinct_clean_rows(everything)), out)
 
 
 def terminal_windows_of(rows: DataFrame, minutes: int = 10) -> DataFrame:
@@ -114,10 +113,8 @@ def city_hops_of(rows: DataFrame, minutes: int = 60) -> DataFrame:
 
 
 def terminal_windows(rows: DataFrame, seen: str, out: str, checkpoint: str) -> DataFrame:
-    return accumulate(rows, seen, out, checkpoint,
-                      lambda typed: terminal_windows_of(distinct_clean_rows(typed)))
+    return accumulate(rows, seen, out, checkpoint, terminal_windows_of)
 
 
 def city_hop_alerts(rows: DataFrame, seen: str, out: str, checkpoint: str) -> DataFrame:
-    return accumulate(rows, seen, out, checkpoint,
-                      lambda typed: city_hops_of(distinct_clean_rows(typed)))
+    return accumulate(rows, seen, out, checkpoint, city_hops_of)
