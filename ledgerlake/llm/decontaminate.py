@@ -1,10 +1,11 @@
 """Documents that hold passages of a test set, also edited ones.
 
-Runs of three words of each test item are looked up in all documents.  Only the
-rarest half of an item's runs seed a comparison, counted over the whole corpus,
-so everyday phrases don't.  Around the seeds a Smith-Waterman alignment compares
-the document with the item word by word; its score, as a share of the item's own,
-tolerates changed, missing and added words.
+Every run of three words of a test item is looked up in all documents, as an edit
+breaks the runs around it and any of the others may be all that is left.  Around
+the runs found, a Smith-Waterman alignment compares the document with the item
+word by word; its score, as a share of the item's own, tolerates changed, missing
+and added words.  Where only an everyday phrase is shared, the passage has too few
+of the item's words to reach the least score, and is not aligned.
 
 Test items are handled in blocks of ``BLOCK_ITEMS``, each broadcast, so neither a
 large test set nor a large corpus is ever shuffled by its words.
@@ -26,7 +27,6 @@ from ledgerlake.llm.common import map_slices, whole_text
 
 BLOCK_ITEMS = 20_000
 RUN = 3
-RARE_SHARE = 0.5
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 _BLANKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
@@ -62,7 +62,7 @@ class Items:
         return np.fromiter(map(self.vocabulary.get, found, repeat(-1)), np.int64, len(found))
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of runs that are seeds, and the runs."""
+        """Positions of runs that an item has, and the runs."""
         runs = self.runs(words)
         at = np.flatnonzero(runs >= 0)
         if len(at) and len(self.seeds):
@@ -70,18 +70,6 @@ class Items:
             at = at[self.seeds[place] == runs[at]]
         return at, runs[at]
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarest runs of each item as seeds."""
-        of_item = defaultdict(list)
-        for run, items in self.where.items():
-            for item in items:
-                of_item[item].append((counts.get(run, 0), run))
-        self.where = defaultdict(list)
-        for item, runs in of_item.items():
-            for _, run in sorted(runs)[:max(2, int(len(runs) * RARE_SHARE))]:
-                self.where[run].append(item)
-        self.seeds = np.array(sorted(self.where), np.int64)
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Smith-Waterman score as a share of the item's own, and the position
@@ -100,6 +88,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 def _compare(items: Items, words: np.ndarray) -> list[tuple]:
     """(item, score, first word, last word) of the items found in a text."""
+    present = np.zeros(len(items.vocabulary) + 1, bool)     # the last place is for words no item has
     places = defaultdict(list)
     for at, run in zip(*(x.tolist() for x in items.hits(words))):
         for item in items.where[run]:
@@ -109,8 +98,13 @@ def _compare(items: Items, words: np.ndarray) -> list[tuple]:
         own, best = items.words[item], (0.0, 0, 0)
         for near in np.split(np.array(at), np.flatnonzero(np.diff(at) > len(own)) + 1):
             first = max(int(near[0]) - len(own), 0)
-            score, end = align(own, words[first:int(near[-1]) + RUN + len(own)])
-            best = max(best, (score, first + end, int(near[0])))
+            passage = words[first:int(near[-1]) + RUN + len(own)]
+            present[passage] = True
+            most = np.count_nonzero(present[own]) / len(own)    # the score if all shared words align
+            present[passage] = False
+            if most >= LEAST_SCORE:
+                score, end = align(own, passage)
+                best = max(best, (score, first + end, int(near[0])))
         if best[0] >= LEAST_SCORE:
             found.append((item, best[0], max(best[1] - len(own), 0), best[1]))
     return found
@@ -118,7 +112,8 @@ def _compare(items: Items, words: np.ndarray) -> list[tuple]:
 
 def find_test_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word) of every document that
-    holds at least half of a test item, by alignment score.
+    holds at least half of a test item, by alignment score, and three of its
+    words in a row.
 
     ``benchmark`` has (item_id, text).  Items of fewer than three words, and
     missing texts on either side, are never found; an item that occurs several
@@ -134,24 +129,12 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _scan(texts: DataFrame, tests: DataFrame, chosen) -> DataFrame:
     context = texts.sparkSession.sparkContext
     items = Items(tests.where(chosen).collect())
-    all_runs = context.broadcast(items)
-
-    def count():
-        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            block = all_runs.value
-            runs = [np.unique(block.hits(block.read(x.as_py()))[1]) for x in batch.column(1)]
-            run, docs = np.unique(np.concatenate([np.zeros(0, np.int64), *runs]), return_counts=True)
-            return pa.record_batch([pa.array(run), pa.array(docs)], ["run", "docs"])
-        return step
-
-    counts = map_slices(texts, count, "run long, docs long").groupBy("run").agg(F.sum("docs").alias("docs"))
-    items.keep_rare({r["run"]: r["docs"] for r in counts.collect()})  # no more rows than the block has runs
-    seeds = context.broadcast(items)
+    all_items = context.broadcast(items)
     doc, item = texts.schema["doc_id"].dataType.simpleString(), tests.schema["item_id"].dataType.simpleString()
 
     def scan():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            block = seeds.value
+            block = all_items.value
             rows = [(i, *x) for i, text in enumerate(batch.column(1)) for x in _compare(block, block.read(text.as_py()))]
             row, found, score, first, last = zip(*rows) if rows else [()] * 5
             return pa.record_batch(
