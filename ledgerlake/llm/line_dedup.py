@@ -4,9 +4,9 @@ A menu, a licence note or a cookie notice is the same line on many sites.  Each
 line hash gets a HyperLogLog sketch of the sites it occurs on; tasks fill
 sketches and Spark merges them, so a very common line costs one sketch a task.
 Where an estimate is near the threshold, the sites of those lines are counted
-exactly.  Lines on enough sites are boilerplate and are taken out of every text,
-except where they make up most of it: such a document is a copy of a whole page,
-which is a matter for removing near-duplicates.
+exactly.  Lines on enough sites are boilerplate and are taken out of every text
+that has a line of its own, however much of it they make up.  A text without one
+is a copy of a whole page, which is a matter for removing near-duplicates.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerlake.llm.common import store, whole_text
 
 MIN_SITES = 5
 MIN_CHARS = 20           # shorter lines recur by chance
-MOST_REMOVED = 0.5       # share of a text above which it stays as it is
+LEAST_SHORT = 0.5        # share of a text from which short lines count as its own
 SKETCH_BITS = 8          # 2^8 registers: a standard error of 6.5 %
 MARGIN = 0.3             # share of the threshold within which sites are counted
 
@@ -54,9 +54,9 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``.
 
-    Returns all rows and columns, and ``n_lines_removed`` (int).  A text of
-    which these lines are over half stays as it is, and so do missing and
-    empty ones.
+    Returns all rows and columns, and ``n_lines_removed`` (int).  A text stays
+    as it is if nothing else is left of it than short lines that make up less
+    than half, and so do missing and empty ones.
     """
     keys = (_line_keys(docs, "doc_id").join(widespread_lines(docs, min_sites), "line_key")
             .groupBy("doc_id").agg(F.collect_set("line_key").alias("_keys")))
@@ -65,8 +65,9 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
     cleaned = (docs.join(keys, "doc_id", "left")
                .withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept)))
     text = F.array_join("_kept", "\n")
-    enough = F.length(text) >= (1 - MOST_REMOVED) * F.length("text")
+    own = (F.exists("_kept", lambda x: F.length(F.trim(x)) >= MIN_CHARS)
+           | (F.length(text) >= LEAST_SHORT * F.length("text")))
     return cleaned.select(
-        *(F.when(enough, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
+        *(F.when(own, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
           for c in docs.columns),
-        F.when(enough, F.size(lines) - F.size("_kept")).otherwise(0).alias("n_lines_removed"))
+        F.when(own, F.size(lines) - F.size("_kept")).otherwise(0).alias("n_lines_removed"))
