@@ -25,7 +25,9 @@ PATTERNS = (
 )
 CANDIDATE = (r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
              r"[A-Za-z0-9+/_=-]{20,})")
-ALLOWED = r"(?i)example|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh|^[a-z]+([_/-][a-z]+)*[0-9]{0,4}$"
+# Words of placeholders in any case, and plain lower-case names.
+ALLOWED = (r"(?i:example|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh)"
+           r"|^[a-z]+([_/-][a-z]+)*[0-9]{0,4}$")
 WINDOW = 20
 # Least entropy in bits of a window, by the class of characters in the string.
 LIMITS = (("^[0-9a-fA-F]+$", 2.9), ("^[0-9A-Z]+$", 3.4), ("", 3.7))
