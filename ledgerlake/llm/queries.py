@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_corpus
 from ledgerlake.llm.decontaminate import find_test_passages
+from ledgerlake.llm.language import identify_languages
 from ledgerlake.llm.line_dedup import remove_widespread_lines
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
+from ledgerlake.llm.phrases import mine_phrases
 from ledgerlake.llm.quality import judge_quality
 from ledgerlake.llm.repeats import remove_repeats
+from ledgerlake.llm.search import search_items
 from ledgerlake.llm.secret_scan import secret_digest
 from ledgerlake.llm.tokens import count_tokens
 from ledgerlake.llm.toxicity import score_toxicity
@@ -63,3 +66,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What repeated passages of 200 bytes or more take from every document."""
     return remove_repeats(read_corpus(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return mine_phrases(read_corpus(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    return identify_languages(read_corpus(spark, folder))
+
+
+def documents_for_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each test item best."""
+    return search_items(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
