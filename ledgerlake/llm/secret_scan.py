@@ -4,6 +4,8 @@ Three patterns find assigned passwords, access keys and long hexadecimal
 strings.  Further candidates are long mixed strings whose characters look
 random: a window slides over the string, and its Shannon entropy is kept up to
 date from the counts of the one character that enters and the one that leaves.
+A long string is handled in overlapping stretches, so time and memory grow with its
+length alone.
 The limit depends on the characters used, as 16 digits can't reach the entropy
 of 64.  Placeholders on an allow-list are not reported.
 """
@@ -27,8 +29,11 @@ CANDIDATE = (r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-
              r"[A-Za-z0-9+/_=-]{20,})")
 # Words of placeholders in any case, and plain lower-case names.
 ALLOWED = (r"(?i:example|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh)"
-           r"|^[a-z]+([_/-][a-z]+)*[0-9]{0,4}$")
+           r"|^(?!.*[_/-]{2})[a-z][a-z_/-]*+(?<=[a-z])[0-9]{0,4}$")
 WINDOW = 20
+STRETCH = 4000        # characters of a string whose windows are looked at in one go
+# Counts of characters from '+' to 'z', each in 5 bits, 12 to a number.
+FIRST_CODE, COUNT_BITS, PACKED, NUMBERS = ord("+"), 5, 12, 7
 # Least entropy in bits of a window, by the class of characters in the string.
 LIMITS = (("^[0-9a-fA-F]+$", 2.9), ("^[0-9A-Z]+$", 3.4), ("", 3.7))
 
@@ -57,8 +62,9 @@ def _matches(text: Column, kind_no: int, kind: str, pattern: str, group: int, le
     return F.aggregate(pieces, start, add, lambda state: state["found"])
 
 
-def greatest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """Greatest Shannon entropy, in bits, of the windows of ``value``.
+def greatest_entropy(value: Column) -> Column:
+    """Greatest Shannon entropy, in bits, of the windows of ``value``, which has
+    characters of ``CANDIDATE`` alone and fills a window at least.
 
     With ``s`` the sum of c * log2(c) over the counts c of a full window, the
     entropy is log2(window) - s / window; a step changes two of the counts.
@@ -66,24 +72,37 @@ def greatest_entropy(value: Column, window: int = WINDOW) -> Column:
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def count(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
-
-    def slide(state: Column, i: Column) -> Column:
-        full = i > window
-        first = F.greatest(i - window, F.lit(1))        # where the last window began
-        before = F.substring(value, first, i - first)
-        leaves, enters = F.substring(value, first, F.lit(1)), F.substring(value, i, F.lit(1))
-        less = F.when(full, count(before, leaves)).otherwise(0)
-        kept = F.when(full, F.substring(value, first + 1, i - first - 1)).otherwise(before)
-        more = count(kept, enters)
-        s = state["s"] - term(less) + term(less - 1) + term(more + 1) - term(more)
-        return F.struct(s.alias("s"), F.when(i >= window, F.least(state["least"], s))
-                        .otherwise(state["least"]).alias("least"))
+    def count(counts: Column, code: Column) -> Column:
+        held = F.get(counts, (code / PACKED).cast("int"))
+        return F.call_function("shiftright", held, code % PACKED * COUNT_BITS).bitwiseAND((1 << COUNT_BITS) - 1)
+
+    def add(counts: Column, code: Column, n: int) -> Column:
+        one = F.call_function("shiftleft", F.lit(n).cast("long"), code % PACKED * COUNT_BITS)
+        return F.transform(counts, lambda x, i: F.when(i == (code / PACKED).cast("int"), x + one).otherwise(x))
 
-    start = F.struct(F.lit(0.0).alias("s"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide,
-                       lambda state: math.log2(window) - state["least"] / window)
+    def slide(state: Column, step: Column) -> Column:
+        # The last character of the window before leaves it when it is full.
+        enters, leaves = step["enters"], step["leaves"]
+        less = F.when(leaves.isNotNull(), count(state["counts"], leaves)).otherwise(0)
+        left = F.when(leaves.isNotNull(), add(state["counts"], leaves, -1)).otherwise(state["counts"])
+        more = count(state["counts"], enters) - F.when(enters == leaves, 1).otherwise(0)
+        s = state["s"] - term(less) + term(less - 1) + term(more + 1) - term(more)
+        seen = state["seen"] + 1
+        return F.struct(s.alias("s"), F.when(seen >= WINDOW, F.least(state["least"], s)).otherwise(state["least"]).alias("least"),
+                        seen.alias("seen"), add(left, enters, 1).alias("counts"))
+
+    def least(stretch: Column) -> Column:
+        codes = F.transform(F.split(stretch, ""), lambda c: F.ascii(c) - FIRST_CODE)
+        before = F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), codes)
+        steps = F.filter(F.zip_with(codes, before, lambda x, y: F.struct(x.alias("enters"), y.alias("leaves"))),
+                         lambda x: x["enters"].isNotNull())
+        start = F.struct(F.lit(0.0).alias("s"), F.lit(float("inf")).alias("least"), F.lit(0).alias("seen"),
+                         F.array_repeat(F.lit(0).cast("long"), NUMBERS).alias("counts"))
+        return F.aggregate(steps, start, slide, lambda state: state["least"])
+
+    # Each stretch reaches into the next one by all but one character of a window.
+    stretches = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"), F.lit(1))
+    return math.log2(WINDOW) - F.array_min(F.transform(stretches, least)) / WINDOW
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
