@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import store, whole_text
@@ -30,6 +30,7 @@ from ledgerlake.session import ship_package
 CHUNK_BYTES = 16_000_000      # text whose stripes a task fills at once
 FILTER_BITS = 26              # log2 of the filter's size: 8 MB
 PARTS = 4096                  # parts of a stripe that follows every word
+RANKED_PARTS = 50             # parts of a language that are ranked on their own
 WORD_BITS = 31
 # Letters to lower case, ends of pieces to line feeds, tabs to blanks.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0a\x0b\x0c\x0d\x09",
@@ -201,6 +202,9 @@ def mine_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     alone = (scored.join(longest, ["lang", "phrase"], "left")
              .where(F.col("longer").isNull() | (100 * F.col("longer") < subsumed_percent * F.col("a"))))
     totals = levels[0].groupBy("lang").agg(F.sum("n").alias("n"))
-    rank = F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)")
-    return (alone.select("*", rank.alias("rank")).where(F.col("rank") <= top).join(totals, "lang")
+    # The best of each of many parts first, so that no task ranks a whole language.
+    for part in (F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)), F.lit(0)):
+        order = Window.partitionBy("lang", "part").orderBy(F.desc("score"), F.desc("a"), "phrase")
+        alone = alone.withColumn("part", part).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (alone.join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
