@@ -7,9 +7,9 @@ implementation serves clients, accounts, cards and terminals; a ``DimSpec``
 says which columns are the key and the attributes.
 
 Scale notes.  A load's staged rows are first reduced to one row per (key,
-second) with a partial aggregation, so however many rows one key has (one
-terminal carries a tenth of the feed), the versioning window sees at most one
-row per distinct second per key.  Timelines are resolved into disjoint
+second) with a partial aggregation.  However many rows one key has (one terminal
+carries a tenth of the feed), they are compared day by day in many tasks; only
+rows that may start a version meet in the window over the whole key.  Timelines are resolved into disjoint
 segments per key so that later joins against the fact find at most one match
 per transaction and need no per-transaction selection.
 """
@@ -51,6 +51,27 @@ def latest_per_key(staged: DataFrame, spec: DimSpec) -> DataFrame:
 # versioning one load onto the current rows
 # --------------------------------------------------------------------------
 
+def _changes(staged: DataFrame, spec: DimSpec) -> DataFrame:
+    """(key, _a, _start, _load): staged rows that may start a version.
+
+    Per key and second the row with the highest id counts.  Within a day, rows
+    with the attributes of the row before are dropped, so that a key with very
+    many rows is spread over as many tasks as it has days.  The first row of
+    each day is left for a comparison with the day before.
+    """
+    key, day = spec.key, F.to_date("_start")
+    load = F.col("load") if "load" in staged.columns else F.lit(1).cast("long")
+    w = Window.partitionBy(key, day).orderBy("_start")
+    return (staged.select(spec.feed_col(key).alias(key), F.struct(*(spec.feed_col(a).alias(a) for a in spec.attrs)).alias("_a"),
+                          F.col("date").alias("_start"), "trans_id", load.alias("_load"))
+            .where(F.col(key).isNotNull())
+            .groupBy(key, "_start")
+            .agg(F.max_by(F.struct("_a", "_load"), "trans_id").alias("_r"))
+            .select(key, "_r._a", "_start", "_r._load",
+                    ((F.row_number().over(w) == 1) | ~F.col("_r._a").eqNullSafe(F.lag("_r._a").over(w))).alias("_new"))
+            .where("_new").drop("_new"))
+
+
 def versions(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
     """Every version a key passes through in this load, in order.
 
@@ -61,18 +82,18 @@ def versions(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
     version's attributes, ``start_date`` and ``end_date`` (the next version's
     start), whether it ``is_last``, and the ``create_dt`` and ``update_dt`` that
     the key has once this version is its last.
+
+    Rows of several loads may be staged together, told apart by a ``load``
+    column; ``load`` and ``next_load`` then say which load starts the version
+    (NULL for the current row) and which one starts the next.
     """
     key = spec.key
-    stg = (staged_versions(staged, spec)
-           .where(F.col(key).isNotNull())
-           .groupBy(key, "date")
-           .agg(F.max_by(F.struct(*spec.attrs), F.col("trans_id")).alias("_a"))
-           .select(key, "_a", F.col("date").alias("_start"), F.lit(1).alias("_src"),
-                   F.lit(None).cast(TS).alias("_create"), F.lit(None).cast(TS).alias("_update")))
+    stg = _changes(staged, spec).select(
+        "*", F.lit(1).alias("_src"), F.lit(None).cast(TS).alias("_create"), F.lit(None).cast(TS).alias("_update"))
     cur = current.select(
         key, F.struct(*spec.attrs).alias("_a"),
-        F.coalesce("update_dt", "create_dt").alias("_start"), F.lit(0).alias("_src"),
-        F.col("create_dt").alias("_create"), F.col("update_dt").alias("_update"))
+        F.coalesce("update_dt", "create_dt").alias("_start"), F.lit(None).cast("long").alias("_load"),
+        F.lit(0).alias("_src"), F.col("create_dt").alias("_create"), F.col("update_dt").alias("_update"))
     whole = Window.partitionBy(key)
     w = whole.orderBy("_src", "_start")
     known = F.min("_src").over(whole) == 0
@@ -86,7 +107,8 @@ def versions(current: DataFrame, staged: DataFrame, spec: DimSpec) -> DataFrame:
                     F.when(known, F.max("_create").over(whole))
                     .otherwise(F.first("_start").over(w)).alias("create_dt"),
                     F.when(F.row_number().over(w) > 1, F.col("_start"))
-                    .when(known, F.max("_update").over(whole)).alias("update_dt")))
+                    .when(known, F.max("_update").over(whole)).alias("update_dt"),
+                    F.col("_load").alias("load"), F.lead("_load").over(w).alias("next_load")))
 
 
 def current_rows(of_load: DataFrame, spec: DimSpec) -> DataFrame:
@@ -99,15 +121,24 @@ def current_rows(of_load: DataFrame, spec: DimSpec) -> DataFrame:
     return of_load.where("is_last").select(spec.key, *spec.attrs, "create_dt", "update_dt")
 
 
-def superseded_rows(of_load: DataFrame, spec: DimSpec) -> DataFrame:
+def current_rows_by_load(of_loads: DataFrame, spec: DimSpec, loads: list[int]) -> DataFrame:
+    """``current_rows`` after each of several loads, with the ``load``: a version
+    stands from the load that starts it until the one that starts the next."""
+    stands = F.filter(F.lit(loads).cast("array<bigint>"), lambda n: (F.col("load").isNull() | (F.col("load") <= n))
+                      & (F.col("next_load").isNull() | (n < F.col("next_load"))))
+    return of_loads.select(spec.key, *spec.attrs, "create_dt", "update_dt", F.explode(stands).alias("load"))
+
+
+def superseded_rows(of_load: DataFrame, spec: DimSpec, *keep: Column) -> DataFrame:
     """History rows a load appends, from the ``versions`` of the load.
 
     That is the current row of a key the load changes, and every version both
     started and superseded within the load, each with ``[start_date,
-    end_date)``; ``end_date`` is the start of the version replacing it.
+    end_date)``; ``end_date`` is the start of the version replacing it.  Columns
+    to ``keep`` follow.
     """
     return (of_load.where(F.col("end_date").isNotNull() & ~F.col("start_date").eqNullSafe(F.col("end_date")))
-            .select(spec.key, *spec.attrs, "start_date", "end_date"))
+            .select(spec.key, *spec.attrs, "start_date", "end_date", *keep))
 
 
 # --------------------------------------------------------------------------

@@ -135,18 +135,19 @@ def amount_probing(enriched: DataFrame, n: int = 2, minutes: int = 30,
                     "first_trans_date"))
 
 
-def report_rows(flagged: DataFrame, run_ts) -> DataFrame:
+def report_rows(flagged: DataFrame, run_ts, *keep: str) -> DataFrame:
     """Report rows: one per (transaction, rule hit) whose client is known.
 
     ``flagged`` is the output of ``apply_rules`` (restricted to the
-    transactions to report).  ``run_ts`` becomes ``report_dt``.
+    transactions to report).  ``run_ts`` becomes ``report_dt``; columns to
+    ``keep`` follow.
     """
     rts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
     hits = F.array_compact(F.array(*[F.when(F.col(f"hit_{r}"), F.lit(r)) for r in RULES]))
     return (flagged.where(F.col("_client_found"))
             .select("trans_date", "passport_num", "last_name", "first_name", "patronymic",
-                    "phone", F.explode(hits).alias("fraud_type"))
+                    "phone", *keep, F.explode(hits).alias("fraud_type"))
             .select(F.col("trans_date").alias("fraud_dt"),
                     F.col("passport_num").try_cast("bigint").alias("passport"),
                     full_name("last_name", "first_name", "patronymic").alias("fio"),
-                    "phone", "fraud_type", rts.alias("report_dt")))
+                    "phone", "fraud_type", rts.alias("report_dt"), *keep))

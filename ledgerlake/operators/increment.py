@@ -153,14 +153,14 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("source_file", "sheet_row", "trans_id", "reasons"))
 
 
-def stage(classified: DataFrame) -> DataFrame:
-    """One row per staged transaction id with its 20 typed columns.
+def stage(classified: DataFrame, *keep: str) -> DataFrame:
+    """One row per staged transaction id with its 20 typed columns (and those to ``keep``).
 
     Staged rows of one id are identical, so any of them represents it; the
     de-duplication is a partial aggregation, so copies collapse map-side.
     """
     return (classified.where(F.col("status") == "staged")
-            .select(*EXTRACT_COLUMNS)
+            .select(*EXTRACT_COLUMNS, *keep)
             .dropDuplicates(["trans_id"]))
 
 
@@ -174,8 +174,8 @@ def increment_filter(typed: DataFrame, meta: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def fact_rows(staged: DataFrame) -> DataFrame:
-    """Staged transactions in the fact's schema."""
+def fact_rows(staged: DataFrame, *keep: str) -> DataFrame:
+    """Staged transactions in the fact's schema (and the columns to ``keep``)."""
     return staged.select(
         F.col("trans_id").cast("string").alias("trans_id"),
         F.col("date").alias("trans_date"),
@@ -183,7 +183,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
         "oper_type",
         F.col("amount").alias("amt"),
         "oper_result",
-        "terminal")
+        "terminal", *keep)
 
 
 def advance_mark(meta: DataFrame, staged: DataFrame) -> DataFrame:

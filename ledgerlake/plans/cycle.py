@@ -2,18 +2,19 @@
 
 A warehouse lives in one folder (``root``) on shared storage, on top of an
 optional base state (the tables as they stood before the first load, read
-in place and never rewritten).  Every load ``N`` writes each of its outputs
-to ``<root>/<table>/load=N`` in overwrite mode, in this order:
-
-    landing -> staging -> quarantine -> fact rows -> history rows and
-    dimension snapshots -> report rows -> reconciliation -> (export) -> mark
-
-and writes ``<root>/meta_increment/load=N`` last.  Readers only see loads
-whose mark exists, so a load that failed part way is invisible and is simply
-redone whole (its folders are overwritten); extracts of a committed load are
-skipped when the cycle runs again.  Dimension tables are snapshots (the
-newest committed load wins); fact, history, quarantine and report are the
-union of the committed loads.  One writer at a time.
+in place and never rewritten).  Every load ``N`` writes its part of each table
+to ``<root>/<table>/load=N`` and, when all parts and its export are done, its
+mark to ``<root>/meta_increment/load=N``.
+
+Readers only see loads whose mark exists, so a load that failed part way is
+invisible and is simply redone; extracts of a committed load are skipped when
+the cycle runs again.  Dimension tables are snapshots (the newest committed load
+wins); fact, history, quarantine and report are the union of the committed
+loads.  The fact is stored by day, so that a look-back reads recent days only.
+One writer at a time.
+
+Loads that wait together share the work: all their parts are worked out in one
+pass, then each load is exported and committed in order.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.operators import dimensions as dims
@@ -39,7 +40,10 @@ from ledgerlake.schemas import (
 )
 from ledgerlake.sources.tables import persist_table, read_table, write_table
 
-AUDIT_COLUMNS = ["input_rows", "loaded_rows", "repeat_rows", "quarantined_rows"]
+AUDIT_SCHEMA = ("load_label string, input_rows long, loaded_rows long, repeat_rows long, quarantined_rows long, "
+                "mark_after timestamp_ntz")
+LOAD = StructField("load", LongType())
+EXPORTS_AT_ONCE = 4
 
 
 @dataclass
@@ -65,10 +69,17 @@ class Warehouse:
             return []
         return sorted(r[0] for r in m.select("load").distinct().collect())
 
-    def _parts(self, table: str, schema, loads: list[int]) -> DataFrame | None:
+    def _parts(self, table: str, schema: StructType, loads: list[int], since: datetime | None = None) -> DataFrame | None:
+        """The rows that ``loads`` wrote; fact rows may be limited to recent days."""
         if not loads:
             return None
-        return self.spark.read.schema(schema).parquet(*[self.path(table, n) for n in loads])
+        try:
+            parts = self.spark.read.schema(StructType([*schema.fields, LOAD])).parquet(self.path(table))
+        except AnalysisException:       # no load has written this table
+            return None
+        if since is not None and "day" in parts.columns:
+            parts = parts.where(F.col("day") >= F.lit(since.date()))
+        return parts.where(F.col("load").isin(loads)).select(*schema.names)
 
     def _base(self, table: str, schema) -> DataFrame:
         if table not in self._opened:
@@ -77,9 +88,9 @@ class Warehouse:
         return self._opened[table]
 
     def appended(self, table: str, schema, loads: list[int] | None = None,
-                 with_base: bool = True) -> DataFrame:
+                 with_base: bool = True, since: datetime | None = None) -> DataFrame:
         loads = self.committed() if loads is None else loads
-        parts = self._parts(table, schema, loads)
+        parts = self._parts(table, schema, loads, since)
         base = self._base(table, schema) if with_base else None
         if base is None:
             return parts if parts is not None else self.spark.createDataFrame([], schema)
@@ -87,9 +98,8 @@ class Warehouse:
 
     def snapshot(self, table: str, schema, loads: list[int] | None = None) -> DataFrame:
         loads = self.committed() if loads is None else loads
-        if loads:
-            return self.spark.read.schema(schema).parquet(self.path(table, loads[-1]))
-        return self._base(table, schema)
+        newest = self._parts(table, schema, loads[-1:])
+        return self._base(table, schema) if newest is None else newest
 
     def state(self, loads: list[int] | None = None, dims: bool = True) -> ld.WarehouseState:
         """The committed state (or the state after ``loads``).  With
@@ -105,9 +115,9 @@ class Warehouse:
                      for d in DIMENSIONS},
         )
 
-    def report(self) -> DataFrame:
-        """Every report row of every committed load."""
-        return self.appended("report", REPORT_SCHEMA, with_base=False)
+    def report(self, loads: list[int] | None = None) -> DataFrame:
+        """Every report row of every committed load (or of ``loads``)."""
+        return self.appended("report", REPORT_SCHEMA, loads, with_base=False)
 
     def quarantine(self) -> DataFrame:
         """Rejected rows of every committed load, and landed rows of no extract."""
@@ -120,10 +130,14 @@ class Warehouse:
             "source_file", "sheet_row", "trans_id", F.array(F.lit("no_extract_date")).alias("reasons")))
 
     def reconciliation(self) -> DataFrame:
-        loads = self.committed()
-        if not loads:
-            return None
-        return self.spark.read.parquet(*[self.path("load_audit", n) for n in loads])
+        """What became of the rows of each committed load, and the mark after it."""
+        return self.appended("load_audit", StructType.fromDDL(AUDIT_SCHEMA), with_base=False)
+
+    def write_parts(self, df: DataFrame, table: str, *by: str) -> None:
+        """Write each load's rows of ``df`` to its part of a table, in place of
+        what an earlier attempt of the load wrote there."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load", *by).parquet(self.path(table)))
 
 
 Exporter = Callable[[DataFrame, datetime, int], object]
@@ -142,44 +156,36 @@ class _Clock:
         self.t = now
 
 
-def _load_dimension(wh: Warehouse, load: int, spec: DimSpec, state: ld.WarehouseState, staged: DataFrame,
+def _load_dimension(wh: Warehouse, loads: list[int], spec: DimSpec, state: ld.WarehouseState, staged: DataFrame,
                     since: datetime | None, resolve: bool) -> DataFrame | None:
-    """Write one dimension's new history rows and snapshot and, to ``resolve``
-    it for the report, its segments from ``since`` on, which are returned."""
-    of_load = persist_table(dims.versions(state.current[spec.name], staged, spec),
-                            wh.path(f"versions_{spec.name}", load))
-    superseded = persist_table(dims.superseded_rows(of_load, spec), wh.path(spec.history_table, load))
-    current = persist_table(dims.current_rows(of_load, spec), wh.path(spec.current_table, load))
+    """Write one dimension's new history rows and its snapshot after each load and,
+    to ``resolve`` it for the report, its segments from ``since`` on, which are returned."""
+    versions = persist_table(dims.versions(state.current[spec.name], staged, spec),
+                             wh.path(f"versions_{spec.name}", loads[-1]))
+    wh.write_parts(dims.superseded_rows(versions, spec, F.col("next_load").alias("load")), spec.history_table)
+    wh.write_parts(dims.current_rows_by_load(versions, spec, loads), spec.current_table)
     if not resolve:
         return None
-    timeline = dims.timeline(current, state.history[spec.name].unionByName(superseded), spec)
+    timeline = dims.timeline(dims.current_rows(versions, spec),
+                             state.history[spec.name].unionByName(dims.superseded_rows(versions, spec)), spec)
     if since is not None:
         timeline = timeline.where(F.col("end_date").isNull() | (F.col("end_date") > F.lit(since).cast(TS)))
-    return persist_table(dims.resolve(timeline, spec), wh.path(f"segments_{spec.name}", load))
-
+    return persist_table(dims.resolve(timeline, spec), wh.path(f"segments_{spec.name}", loads[-1]))
 
-def _audit(plan: ld.LoadPlan, label: str) -> DataFrame:
-    """How many rows the load got, loaded, dropped as repeats and rejected."""
-    counts = plan.classified.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"))
-    loaded = plan.staged.agg(F.count(F.lit(1)).alias("loaded_rows"))
-    return counts.crossJoin(loaded).crossJoin(plan.mark).select(
-        F.lit(label).alias("load_label"), "input_rows", "loaded_rows",
-        (F.col("input_rows") - F.col("quarantined_rows") - F.col("loaded_rows")).alias("repeat_rows"),
-        "quarantined_rows", F.col("max_date").alias("mark_after"))
 
-
-def _audit_of_extracts(classified: DataFrame, mark: datetime | None) -> DataFrame:
-    """``_audit`` for each extract of a load; ``mark`` is the one before all."""
+def _audit(classified: DataFrame, labels: dict[int, str], mark: datetime | None) -> DataFrame:
+    """How many rows each load got, loaded, dropped as repeats and rejected, and
+    the mark after it; ``mark`` is the one before all."""
     staged = F.col("status") == "staged"
-    so_far = Window.orderBy("load_label").rowsBetween(Window.unboundedPreceding, 0)  # one row an extract
-    return (classified.groupBy(F.col("extract_date").alias("load_label"))
-            .agg(F.count(F.lit(1)).alias("input_rows"),
-                 F.countDistinct(F.when(staged, F.col("trans_id"))).alias("loaded_rows"),
-                 F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"),
-                 F.max(F.when(staged, F.col("date"))).alias("_latest"))
-            .select("load_label", "input_rows", "loaded_rows",
+    counts = (classified.groupBy("load")
+              .agg(F.count(F.lit(1)).alias("input_rows"),
+                   F.countDistinct(F.when(staged, F.col("trans_id"))).alias("loaded_rows"),
+                   F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_rows"),
+                   F.max(F.when(staged, F.col("date"))).alias("_latest")))
+    loads = classified.sparkSession.createDataFrame(list(labels.items()), "load long, load_label string")
+    so_far = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, 0)  # one row a load
+    return (loads.join(counts, "load", "left").fillna(0, ["input_rows", "loaded_rows", "quarantined_rows"])
+            .select("load", "load_label", "input_rows", "loaded_rows",
                     (F.col("input_rows") - F.col("quarantined_rows") - F.col("loaded_rows")).alias("repeat_rows"),
                     "quarantined_rows",
                     F.greatest(F.max("_latest").over(so_far), F.lit(mark).cast(TS)).alias("mark_after")))
@@ -200,43 +206,65 @@ def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
     state = wh.state(before, dims=only != ())
     typed = persist_table(typed, wh.path("landing", load))
     # Every landed row with its status and reasons, classified once.
-    classified = persist_table(inc.classify(typed, state.fact, state.meta), wh.path("classified", load))
-    _apply(wh, load, classified, state, lambda plan: _audit(plan, label or str(load)), run_ts, params, only, exporter)
+    classified = persist_table(inc.classify(typed, state.fact, state.meta).withColumn("load", F.lit(load).cast("long")),
+                               wh.path("classified", load))
+    _apply(wh, {load: label or str(load)}, before, classified, state, run_ts, params, only, exporter)
 
 
-def _apply(wh: Warehouse, load: int, classified: DataFrame, state: ld.WarehouseState,
-           audit: Callable[[ld.LoadPlan], DataFrame], run_ts: datetime, params: fraud.RuleParams,
-           only: tuple[DimSpec, ...] | None, exporter: Exporter | None, commit: bool = True) -> None:
-    """Write all outputs of a load from its classified rows, the mark last."""
-    clock = _Clock(f"load {load}")
-    since = ld.look_back_start(state.mark_value(), params)
-    staged = persist_table(inc.stage(classified), wh.path("stg_increment", load))
+def _apply(wh: Warehouse, labels: dict[int, str], before: list[int], classified: DataFrame, state: ld.WarehouseState,
+           run_ts: datetime, params: fraud.RuleParams, only: tuple[DimSpec, ...] | None, exporter: Exporter | None) -> None:
+    """Write the parts of all loads in ``labels`` from their classified rows, then
+    export and commit one load after another."""
+    loads = list(labels)
+    clock = _Clock(f"loads {loads[0]} to {loads[-1]}")
+    mark = state.mark_value()
+    since = ld.look_back_start(mark, params)
+    staged = persist_table(inc.stage(classified, "load"), wh.path("stg_increment", loads[-1]))
     clock.tick("staging")
-    plan = ld.plan_load(classified, state, staged=staged, classified=classified)
+    fact_new = inc.fact_rows(staged, "load")
     # These outputs don't depend on each other: their jobs overlap.
     with ThreadPoolExecutor(len(DIMENSIONS) + 3) as pool:
-        written = [pool.submit(write_table, plan.quarantine, wh.path("quarantine", load)),
-                   pool.submit(lambda: write_table(audit(plan), wh.path("load_audit", load)))]
-        fact_new = pool.submit(persist_table, plan.fact_new, wh.path("fact_transactions", load))
-        segments = {d.name: pool.submit(_load_dimension, wh, load, d, state, staged, since, only is None)
+        written = [
+            pool.submit(wh.write_parts, classified.where("status = 'quarantined'").select(*QUARANTINE_SCHEMA.names, "load"),
+                        "quarantine"),
+            pool.submit(wh.write_parts, fact_new.withColumn("day", F.to_date("trans_date")), "fact_transactions", "day")]
+        audit = pool.submit(persist_table, _audit(classified, labels, mark), wh.path("audit", loads[-1]))
+        segments = {d.name: pool.submit(_load_dimension, wh, loads, d, state, staged, since, only is None)
                     for d in (DIMENSIONS if only is None else only)}
     for job in written:
         job.result()
-    fact_new = fact_new.result()
+    audit = audit.result()
     segments = {k: v.result() for k, v in segments.items()}
+    wh.write_parts(audit, "load_audit")
     clock.tick("quarantine, fact and dimensions")
     if only is None:
-        report = persist_table(
-            ld.report_for_load(state.fact, fact_new, segments, run_ts, params, since,
-                               store=lambda df: persist_table(df, wh.path("enriched", load))),
-            wh.path("report", load))
+        recent = wh.appended("fact_transactions", FACT_SCHEMA, before, since=since)
+        wh.write_parts(ld.report_for_load(recent, fact_new, segments, run_ts, params, since,
+                                          store=lambda df: persist_table(df, wh.path("enriched", loads[-1]))), "report")
         clock.tick("report")
-        if exporter is not None:
-            exporter(wh.report().unionByName(report), run_ts, load)
-            clock.tick("export")
-    if commit:
-        write_table(plan.mark, wh.path("meta_increment", load))
-    clock.tick("mark")
+    marks = dict(audit.select("load", "mark_after").collect())
+    _commit(wh, before, marks, run_ts, exporter if only is None else None)
+    clock.tick("exports and marks")
+
+
+def _commit(wh: Warehouse, before: list[int], marks: dict[int, datetime | None], run_ts: datetime,
+            exporter: Exporter | None) -> None:
+    """Export the report of each load and all before it, then write the load's mark.
+
+    Exports overlap, but a mark is only written after the load's own export and the
+    mark before it.  So after a failure the warehouse holds the loads up to there.
+    """
+    loads = sorted(marks)
+    pool = ThreadPoolExecutor(EXPORTS_AT_ONCE)
+    try:
+        exports = {n: pool.submit(exporter, wh.report([*before, *loads[:i]]), run_ts, n)
+                   for i, n in enumerate(loads, 1)} if exporter else {}
+        for n in loads:
+            if n in exports:
+                exports[n].result()
+            write_table(wh.spark.createDataFrame([(marks[n],)], META_SCHEMA).coalesce(1), wh.path("meta_increment", n))
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def extract_date(source_file) -> F.Column:
@@ -244,47 +272,44 @@ def extract_date(source_file) -> F.Column:
     return F.regexp_extract(source_file, r"extract_([0-9]{8})", 1)
 
 
-def land_feed(wh: Warehouse, typed: DataFrame) -> DataFrame:
-    """Write the conformed feed once, partitioned by extract date, so that
-    each load reads only its own partitions.  Rows without a date have NULL."""
-    path = wh.path("feed_landed")
-    (typed.withColumn("extract_date", F.nullif(extract_date(F.col("source_file")), F.lit("")))
-     .write.mode("overwrite").partitionBy("extract_date").parquet(path))
-    schema = StructType(list(TYPED_FEED_SCHEMA.fields) + [StructField("extract_date", StringType())])
-    return wh.spark.read.schema(schema).parquet(path)
-
-
 def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] = ld.run_ts_now,
               params: fraud.RuleParams = fraud.RuleParams(), only: tuple[DimSpec, ...] | None = None,
-              exporter: Exporter | None = None, commit: bool = True) -> list[str]:
-    """Load every extract date of ``typed`` that the warehouse doesn't have.
-
-    The tables end up as if the extracts had been loaded one after another in
-    order of their dates, but all that wait are loaded together: a load's staged
-    transactions are later than all before it, so versions, look-backs and
-    lookups by time come out the same, and ``classify_extracts`` settles the
-    marks between the extracts.  A backlog thus costs one pass, and one commit
-    and one export, however many days it spans.
-
-    Returns the extract dates loaded.  Those committed before are skipped.
-    ``commit=False`` does all the work but leaves the mark unwritten, as a load
-    that fails at the end would: the next run redoes it whole.  Rows whose file
-    name has no date belong to no extract; ``Warehouse.quarantine`` lists them.
+              exporter: Exporter | None = None) -> list[str]:
+    """Load every extract date of ``typed`` that the warehouse doesn't have, in order.
+
+    A load's staged transactions are later than all before it, so versions,
+    look-backs and lookups by time come out the same whether extracts are loaded one
+    by one or together, and ``classify_extracts`` settles the marks between them.  All
+    that wait are therefore worked out in one pass over their rows.  Each of them is
+    still a load of its own, with its parts of the tables, export and mark; if one
+    fails, the next run continues after the last mark.
+
+    Returns the extract dates loaded.  Those committed before are skipped by their
+    file names, before their rows are read.  Rows whose file name has no date belong
+    to no extract; ``Warehouse.quarantine`` lists them.
     """
-    landed = land_feed(wh, typed)
     before = wh.committed()
     done = {r[0] for r in wh.reconciliation().select("load_label").collect()} if before else set()
-    dates = {r[0] for r in landed.select("extract_date").distinct().collect()} - done - {None}
-    if not dates:
+    dated = typed.withColumn("extract_date", F.nullif(extract_date(F.col("source_file")), F.lit("")))
+    new = {r[0] for r in dated.select("extract_date").distinct().collect()} - done
+    waiting = sorted(new - {None})
+    if new:
+        # Written once by extract, so that the passes below start from stored rows.
+        (dated.where(F.col("extract_date").isNull() | F.col("extract_date").isin(waiting))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("extract_date").parquet(wh.path("feed_landed")))
+    if not waiting:
         return []
-    waiting = sorted(dates)
-    load = max([int(waiting[-1]), *(n + 1 for n in before)])
+    schema = StructType([*TYPED_FEED_SCHEMA.fields, StructField("extract_date", StringType())])
+    landed = wh.spark.read.schema(schema).parquet(wh.path("feed_landed")).where(F.col("extract_date").isin(waiting))
+    # Numbers that no earlier attempt has used, as it may have left parts behind.
+    first = max([time.time_ns() // 1000, *(n + 1 for n in before)])
+    labels = dict(enumerate(waiting, first))
     state = wh.state(before, dims=only != ())
-    mark = state.mark_value()
+    numbers = wh.spark.createDataFrame([(v, k) for k, v in labels.items()], "extract_date string, load long")
     classified = persist_table(
-        inc.classify_extracts(landed.where(F.col("extract_date").isin(waiting)), state.fact, mark, waiting,
-                              store=lambda ids: persist_table(ids, wh.path("extract_ids", load))),
-        wh.path("classified", load))
-    _apply(wh, load, classified, state, lambda _: _audit_of_extracts(classified, mark), run_ts(), params, only,
-           exporter, commit)
+        inc.classify_extracts(landed, state.fact, state.mark_value(), waiting,
+                              store=lambda ids: persist_table(ids, wh.path("extract_ids", first)))
+        .join(F.broadcast(numbers), "extract_date"), wh.path("classified", first))
+    _apply(wh, labels, before, classified, state, run_ts(), params, only, exporter)
     return waiting

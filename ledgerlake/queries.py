@@ -474,7 +474,7 @@ def report_export(spark: SparkSession, folder: str, run_ts: datetime | None = No
 
 def _stream_dirs(spark: SparkSession, name: str) -> dict[str, str]:
     root = new_work_dir(spark, name)
-    return {k: f"{root}/{k}" for k in ("seen", "out", "checkpoint")}
+    return {k: f"{root}/{k}" for k in ("out", "checkpoint")}
 
 
 def stream_quarantine_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,16 +495,14 @@ def stream_terminal_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute windows of transactions and cards per terminal, streamed."""
     from ledgerlake.streaming import feed
     d = _stream_dirs(spark, "terminal_windows")
-    return feed.terminal_windows(feed.feed_stream(spark, folder), d["seen"], d["out"],
-                                 d["checkpoint"])
+    return feed.terminal_windows(feed.feed_stream(spark, folder), d["out"], d["checkpoint"])
 
 
 def stream_city_hop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """City-hop alerts per extract client, streamed."""
     from ledgerlake.streaming import feed
     d = _stream_dirs(spark, "city_hop_alerts")
-    return feed.city_hop_alerts(feed.feed_stream(spark, folder), d["seen"], d["out"],
-                                d["checkpoint"])
+    return feed.city_hop_alerts(feed.feed_stream(spark, folder), d["out"], d["checkpoint"])
 
 
 def stream_load_cycle_from(spark: SparkSession, folder: str, inbox: str) -> DataFrame:

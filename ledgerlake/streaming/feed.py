@@ -7,26 +7,27 @@
 * ``terminal_windows`` / ``city_hop_alerts`` - results that a late or
   conflicting row can change after the fact (a copy of an id with other
   values removes the id; a late row changes its successor's predecessor).
-  Each micro-batch is typed and appended to a table in the job's folder
-  (idempotently, by batch id), so its work depends on that batch alone.  The
-  result is computed from the table once the stream has caught up, with the
-  batch operators; it is therefore independent of arrival order and survives
-  restarts from the checkpoint.
+  Keyed state (``streaming.state``) works out what each micro-batch changes.
+  The changes are written as they happen, in a folder per batch, and the newest
+  one of every key is the result, whatever order rows arrived in.
+
+State lives in RocksDB, so it may outgrow the executors' memory.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.conform import conform
-from ledgerlake.operators.analytics import distinct_clean_rows
 from ledgerlake.operators.increment import base_reasons
-from ledgerlake.operators.sequence import with_previous
-from ledgerlake.schemas import FEED_ROWS_SCHEMA, TYPED_FEED_SCHEMA
-from ledgerlake.sources.tables import persist_table, write_table
+from ledgerlake.schemas import EXTRACT_COLUMNS, FEED_ROWS_SCHEMA
+from ledgerlake.session import ship_package
+from ledgerlake.sources.tables import persist_table
+from ledgerlake.streaming.state import CityHops, Settled, WindowCounts
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "feed_rows*.parquet",
@@ -38,9 +39,15 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str = "feed_rows*.par
             .parquet(folder))
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = (writer.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process what has arrived.  A stream takes its settings when it starts."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (writer.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 
@@ -59,7 +66,7 @@ def quarantine_monitor(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
          .groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
-    _run(rows.writeStream.foreachBatch(write), checkpoint)
+    _run(spark, rows.writeStream.foreachBatch(write), checkpoint)
     return (spark.read.schema("source_file string, reason string, n long").parquet(f"{out}/batch=*")
             .groupBy("source_file", "reason").agg(F.sum("n").cast("long").alias("row_count")))
 
@@ -69,52 +76,55 @@ def dedup_transactions(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
     clean = base_reasons(conform(rows)).where(F.size("reasons") == 0)
     first = clean.select("trans_id", "date", "card", "terminal", "amount") \
         .dropDuplicates(["trans_id"])
-    _run(first.writeStream.outputMode("append").format("parquet").option("path", out),
+    _run(rows.sparkSession, first.writeStream.outputMode("append").format("parquet").option("path", out),
          checkpoint)
     return rows.sparkSession.read.schema(first.schema).parquet(out)
 
 
-def accumulate(rows: DataFrame, seen: str, out: str, checkpoint: str,
-               compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Type each micro-batch once into ``seen`` (folder per batch id, so a
-    replayed batch overwrites itself), then write ``out`` = compute(all clean
-    transactions seen) and return it."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(conform(batch), f"{seen}/batch={batch_id}")
+def settled_rows(rows: DataFrame) -> DataFrame:
+    """The stream's distinct clean transactions as rows that come (``sign`` 1) and,
+    when a copy with other values arrives, go again (-1)."""
+    ship_package(rows.sparkSession)
+    clean = base_reasons(conform(rows)).where(F.size("reasons") == 0)
+    variant = F.sha2(F.to_json(F.struct(*EXTRACT_COLUMNS)), 256)
+    return (clean.select(*Settled.columns, variant.alias("variant")).groupBy("trans_id")
+            .transformWithState(Settled(), Settled.schema, "Append", "None"))
 
-    _run(rows.writeStream.foreachBatch(write), checkpoint)
-    everything = rows.sparkSession.read.schema(TYPED_FEED_SCHEMA).parquet(f"{seen}/batch=*")
-    return persist_table(compute(distinct_clean_rows(everything)), out)
 
+def _newest(changes: DataFrame, key: list[str], out: str, checkpoint: str) -> DataFrame:
+    """Write changes as they happen and return the newest of each key.  A replayed
+    batch overwrites its own folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def terminal_windows_of(rows: DataFrame, minutes: int = 10) -> DataFrame:
-    """Transactions and distinct cards per terminal in tumbling windows."""
-    w = F.window("date", f"{int(minutes)} minutes")
-    return (rows.where(F.col("terminal").isNotNull())
-            .groupBy("terminal", w.alias("w"))
-            .agg(F.countDistinct("trans_id").cast("long").alias("txn_count"),
-                 F.countDistinct("card").cast("long").alias("distinct_cards"))
-            .select("terminal", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                    "txn_count", "distinct_cards"))
+    _run(changes.sparkSession, changes.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    return newest_changes(changes.sparkSession, changes.schema.simpleString()[7:-1].replace(":", " "), key, out)
 
 
-def city_hops_of(rows: DataFrame, minutes: int = 60) -> DataFrame:
-    """City-hop alerts per extract client over extract rows."""
-    p = with_previous(rows.where(F.col("client").isNotNull()), "client", "date",
-                      [F.col("trans_id")], ["trans_id", "date", "city"], 1, minutes)
-    hit = (F.col("_prev1").isNotNull() & F.col("_prev1.city").isNotNull()
-           & F.col("city").isNotNull() & (F.col("_prev1.city") != F.col("city"))
-           & (F.col("date") <= F.col("_prev1.date") + F.expr(f"INTERVAL {int(minutes)} MINUTES")))
-    return (p.where(F.coalesce(hit, F.lit(False)))
-            .select("trans_id", "date", "client", F.col("_prev1.trans_id").alias("prev_trans_id"),
-                    F.col("_prev1.city").alias("prev_city"), "city"))
+def newest_changes(spark: SparkSession, schema: str, key: list[str], out: str) -> DataFrame:
+    """What the changes written to ``out`` so far amount to; may be read at any
+    time while the stream runs."""
+    written = spark.read.schema(f"{schema}, batch long").parquet(out)
+    values = [c for c in written.columns if c not in (*key, "batch")]
+    return (written.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+            .select(*key, *(f"_v.{c}" for c in values)))
 
 
-def terminal_windows(rows: DataFrame, seen: str, out: str, checkpoint: str) -> DataFrame:
-    return accumulate(rows, seen, out, checkpoint, terminal_windows_of)
+def terminal_windows(rows: DataFrame, out: str, checkpoint: str, minutes: int = 10) -> DataFrame:
+    """Transactions and distinct cards per terminal in tumbling windows."""
+    size = F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    start = F.window("date", f"{int(minutes)} minutes")["start"].cast("timestamp_ntz")
+    counts = (settled_rows(rows).where("terminal is not null").withColumn("window_start", start)
+              .groupBy("terminal", "window_start")
+              .transformWithState(WindowCounts(), WindowCounts.schema, "Append", "None"))
+    return (_newest(counts, ["terminal", "window_start"], out, checkpoint).where("txn_count > 0")
+            .select("terminal", "window_start", (F.col("window_start") + size).alias("window_end"),
+                    "txn_count", "distinct_cards"))
 
 
-def city_hop_alerts(rows: DataFrame, seen: str, out: str, checkpoint: str) -> DataFrame:
-    return accumulate(rows, seen, out, checkpoint, city_hops_of)
+def city_hop_alerts(rows: DataFrame, out: str, checkpoint: str, minutes: int = 60) -> DataFrame:
+    """Transactions in another city than the same client's previous one, made at
+    most ``minutes`` later, by the client that the extract names."""
+    alerts = (settled_rows(rows).where("client is not null").groupBy("client")
+              .transformWithState(CityHops(minutes), CityHops.schema, "Append", "None"))
+    return _newest(alerts, ["trans_id"], out, checkpoint).where("active").drop("active")

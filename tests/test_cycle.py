@@ -1,5 +1,7 @@
 """The load cycle: a backlog in one pass, replay, recovery and what loads write."""
 
+import pytest
+
 from helpers import feed, ts
 from ledgerlake.functions.conform import conform
 from ledgerlake.plans import cycle
@@ -57,11 +59,48 @@ def test_a_backlog_in_one_pass_equals_one_load_a_day(spark):
         (ts("2024-03-01 10:00:00"), "expired_passport"), (ts("2024-03-01 10:30:00"), "city_hop")}
 
 
+def _failing_from(number):
+    """An exporter that notes each report's size and fails from one export on."""
+    sizes = {}
+
+    def export(report, run_ts, load):
+        sizes[load] = report.count()
+        if sorted(sizes).index(load) + 1 >= number and len(sizes) >= number:
+            raise OSError("no space left")
+    return export, sizes
+
+
+def test_each_extract_is_exported_and_committed_on_its_own(spark, monkeypatch):
+    monkeypatch.setattr(cycle, "EXPORTS_AT_ONCE", 1)
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "ordered"))
+    exporter, sizes = _failing_from(3)
+    with pytest.raises(OSError):
+        cycle.run_cycle(wh, conform(feed(spark, ROWS)), run_ts=lambda: RUN, exporter=exporter)
+    assert [r["load_label"] for r in wh.reconciliation().orderBy("load_label").collect()] == ["20240301", "20240302"]
+    assert len(wh.committed()) == 2 and len(sizes) == 3
+    exporter, sizes = _failing_from(9)
+    assert cycle.run_cycle(wh, conform(feed(spark, ROWS)), run_ts=lambda: RUN, exporter=exporter) == ["20240303"]
+    assert len(sizes) == 1
+    clean = cycle.Warehouse(spark, new_work_dir(spark, "clean"))
+    cycle.run_cycle(clean, conform(feed(spark, ROWS)), run_ts=lambda: RUN)
+    assert _stored(wh) == _stored(clean)
+
+
+def test_a_look_back_reads_recent_days_only(spark):
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "by_day"))
+    cycle.run_cycle(wh, conform(feed(spark, ROWS)), run_ts=lambda: RUN, only=())
+    recent = wh.appended("fact_transactions", FACT_SCHEMA, since=ts("2024-03-02 09:00:00"), with_base=False)
+    assert [r["trans_id"] for r in recent.orderBy("trans_id").collect()] == ["5", "6"]
+    plan = recent._jdf.queryExecution().toString()
+    assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_recovery_replay_and_a_later_extract(spark):
     undated = {"trans_id": "8", "_file": "incoming/copy.xlsx"}
     typed = conform(feed(spark, [*ROWS[:7], undated]))
     wh = cycle.Warehouse(spark, new_work_dir(spark, "recovered"))
-    cycle.run_cycle(wh, typed, run_ts=lambda: RUN, commit=False)
+    with pytest.raises(OSError):
+        cycle.run_cycle(wh, typed, run_ts=lambda: RUN, exporter=_failing_from(1)[0])
     assert wh.committed() == [] and wh.report().count() == 0
     assert cycle.run_cycle(wh, typed, run_ts=lambda: RUN) == ["20240301", "20240302"]
     stored = _stored(wh)

@@ -27,13 +27,13 @@ def _in_two_runs(spark, job, *tables):
 
 
 def test_city_hops_follow_late_and_conflicting_rows(spark):
-    before, after = _in_two_runs(spark, streams.city_hop_alerts, "seen", "out", "checkpoint")
+    before, after = _in_two_runs(spark, streams.city_hop_alerts, "out", "checkpoint")
     assert [(r[0], r[3], r[5]) for r in before] == [(2, 1, "Казань"), (4, 2, "Тверь")]
     assert [(r[0], r[3], r[5]) for r in after] == [(2, 3, "Казань")]
 
 
 def test_terminal_windows_follow_late_and_conflicting_rows(spark):
-    *_, after = _in_two_runs(spark, streams.terminal_windows, "seen", "out", "checkpoint")
+    *_, after = _in_two_runs(spark, streams.terminal_windows, "out", "checkpoint")
     assert after == [("P00001", ts("2024-03-01 10:00:00"), ts("2024-03-01 10:10:00"), 2, 2),
                      ("P00001", ts("2024-03-01 10:40:00"), ts("2024-03-01 10:50:00"), 1, 1)]
 
