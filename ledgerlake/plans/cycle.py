@@ -262,7 +262,8 @@ def _commit(wh: Warehouse, before: list[int], marks: dict[int, datetime | None],
         for n in loads:
             if n in exports:
                 exports[n].result()
-            write_table(wh.spark.createDataFrame([(marks[n],)], META_SCHEMA).coalesce(1), wh.path("meta_increment", n))
+            mark = wh.spark.range(0, 1, 1, 1).select(F.lit(marks[n]).cast(TS).alias("max_date"))
+            write_table(mark, wh.path("meta_increment", n))
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -24,7 +24,7 @@ from ledgerlake.operators.increment import base_reasons
 from ledgerlake.schemas import EXTRACT_COLUMNS, FEED_ROWS_SCHEMA
 from ledgerlake.session import ship_package
 from ledgerlake.sources.tables import persist_table
-from ledgerlake.streaming.state import CityHops, Settled, WindowCounts
+from ledgerlake.streaming.state import BLOCK_IDS, CityHops, Settled, WindowCounts
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,18 +87,19 @@ def settled_rows(rows: DataFrame) -> DataFrame:
     ship_package(rows.sparkSession)
     clean = base_reasons(conform(rows)).where(F.size("reasons") == 0)
     variant = F.sha2(F.to_json(F.struct(*EXTRACT_COLUMNS)), 256)
-    return (clean.select(*Settled.columns, variant.alias("variant")).groupBy("trans_id")
+    block = F.floor(F.col("trans_id") / BLOCK_IDS)
+    return (clean.select(*Settled.columns, variant.alias("variant"), block.alias("block")).groupBy("block")
             .transformWithState(Settled(), Settled.schema, "Append", "None"))
 
 
-def _newest(changes: DataFrame, key: list[str], out: str, checkpoint: str) -> DataFrame:
+def _newest(changes: DataFrame, schema: str, key: list[str], out: str, checkpoint: str) -> DataFrame:
     """Write changes as they happen and return the newest of each key.  A replayed
     batch overwrites its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(changes.sparkSession, changes.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-    return newest_changes(changes.sparkSession, changes.schema.simpleString()[7:-1].replace(":", " "), key, out)
+    return newest_changes(changes.sparkSession, schema, key, out)
 
 
 def newest_changes(spark: SparkSession, schema: str, key: list[str], out: str) -> DataFrame:
@@ -117,7 +118,7 @@ def terminal_windows(rows: DataFrame, out: str, checkpoint: str, minutes: int =
     counts = (settled_rows(rows).where("terminal is not null").withColumn("window_start", start)
               .groupBy("terminal", "window_start")
               .transformWithState(WindowCounts(), WindowCounts.schema, "Append", "None"))
-    return (_newest(counts, ["terminal", "window_start"], out, checkpoint).where("txn_count > 0")
+    return (_newest(counts, WindowCounts.schema, ["terminal", "window_start"], out, checkpoint).where("txn_count > 0")
             .select("terminal", "window_start", (F.col("window_start") + size).alias("window_end"),
                     "txn_count", "distinct_cards"))
 
@@ -127,4 +128,4 @@ def city_hop_alerts(rows: DataFrame, out: str, checkpoint: str, minutes: int = 6
     most ``minutes`` later, by the client that the extract names."""
     alerts = (settled_rows(rows).where("client is not null").groupBy("client")
               .transformWithState(CityHops(minutes), CityHops.schema, "Append", "None"))
-    return _newest(alerts, ["trans_id"], out, checkpoint).where("active").drop("active")
+    return _newest(alerts, CityHops.schema, ["trans_id"], out, checkpoint).where("active").drop("active")

@@ -1,5 +1,7 @@
 """Streams over extract rows: late rows, conflicting copies and a restart."""
 
+import time
+
 from helpers import feed, ts
 from ledgerlake.session import new_work_dir
 from ledgerlake.streaming import feed as streams
@@ -32,6 +34,17 @@ def test_city_hops_follow_late_and_conflicting_rows(spark):
     assert [(r[0], r[3], r[5]) for r in after] == [(2, 3, "Казань")]
 
 
+def test_alerts_leave_while_rows_still_arrive(spark):
+    folder, work = new_work_dir(spark, "arriving"), new_work_dir(spark, "stream")
+    for rows in (FIRST, SECOND):
+        feed(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1)       # the stream takes files in order of their times
+    final = streams.city_hop_alerts(streams.feed_stream(spark, folder, "*.parquet"), f"{work}/out", f"{work}/checkpoint")
+    assert [(r["trans_id"], r["prev_trans_id"]) for r in final.collect()] == [(2, 3)]
+    emitted = spark.read.parquet(f"{work}/out").select("batch", "trans_id", "prev_trans_id", "active").collect()
+    assert sorted(map(tuple, emitted)) == [(0, 2, 1, True), (0, 4, 2, True), (1, 2, 3, True), (1, 4, 2, False)]
+
+
 def test_terminal_windows_follow_late_and_conflicting_rows(spark):
     *_, after = _in_two_runs(spark, streams.terminal_windows, "out", "checkpoint")
     assert after == [("P00001", ts("2024-03-01 10:00:00"), ts("2024-03-01 10:10:00"), 2, 2),
