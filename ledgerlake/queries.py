@@ -14,15 +14,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.conform import conform
 from ledgerlake.functions.names import full_name
-from ledgerlake.operators import analytics, enrich, fraud, graph, quality
+from ledgerlake.operators import analytics, cases, deliveries, enrich, fraud, graph, quality
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import increment as inc
 from ledgerlake.plans import cycle
 from ledgerlake.plans import load as ld
 from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACT_SCHEMA, META_SCHEMA, TERMINALS
 from ledgerlake.session import new_work_dir
-from ledgerlake.sources.tables import persist_table, read_table
+from ledgerlake.sources.tables import persist_table, read_table, replace_table
 
 SPECS = {d.name: d for d in DIMENSIONS}
 DEFAULT_AS_OF = datetime(2024, 2, 15)
@@ -247,6 +248,16 @@ def fraud_report_backfill(spark: SparkSession, folder: str,
     return persist_table(rows, new_work_dir(spark, "report_backfill"))
 
 
+def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings over the whole fact, bundled by client or ring of clients."""
+    return cases.fraud_cases(fraud.apply_rules(_enriched_as_of(spark, folder)), client_link_components(spark, folder))
+
+
+def compromised_terminals(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Terminals where cards that were probed later had been used before."""
+    return cases.compromised_terminals(read_table(spark, folder, "fact_transactions"), days)
+
+
 def client_fio(spark: SparkSession, folder: str) -> DataFrame:
     """Each current client's full name as the report prints it."""
     c = read_table(spark, folder, "dim_clients")
@@ -427,12 +438,13 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "input_rows", "loaded_rows", "repeat_rows", "quarantined_rows", "mark_after")
 
 
-def landing_overwrite(spark: SparkSession, folder: str, extract: str = "20240301") -> DataFrame:
-    """Replace the landing table with one extract date's conformed rows."""
+def landing_overwrite(spark: SparkSession, folder: str, extract: str = "20240301",
+                      landing: str | None = None) -> DataFrame:
+    """Replace the landing table at ``landing`` (by default a new one) with one
+    extract date's conformed rows."""
     typed = ld.typed_feed(spark, folder).where(
         cycle.extract_date(F.col("source_file")) == F.lit(extract))
-    cols = [c for c in typed.columns if c != "cast_errors"]
-    return persist_table(typed.select(*cols), new_work_dir(spark, "src_increment"))
+    return replace_table(typed.drop("cast_errors"), landing or new_work_dir(spark, "src_increment"))
 
 
 # --------------------------------------------------------------------------
@@ -458,6 +470,32 @@ def latest_extract(spark: SparkSession, folder: str) -> DataFrame:
     return xlsx.workbook_rows(xlsx.decode(xlsx.latest(_inbox(spark, folder))))
 
 
+def _backlog(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """What is known of every archived workbook, and the rows of the sound ones;
+    damaged files are written to a table with their reasons."""
+    from ledgerlake.sources import xlsx
+    files = read_table(spark, folder, "inbox_backlog")
+    decoded = persist_table(xlsx.decode(files), new_work_dir(spark, "decoded"))
+    facts = persist_table(deliveries.file_facts(files, decoded), new_work_dir(spark, "file_facts"))
+    persist_table(deliveries.damaged_files(facts), new_work_dir(spark, "damaged_files"))
+    return facts, xlsx.workbook_rows(decoded)
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load the last sound delivery of every archived extract onto an empty
+    warehouse, as one load, and return the fraud report."""
+    from ledgerlake.sources import xlsx
+    wh = cycle.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    rows = deliveries.last_rows(*_backlog(spark, folder))
+    cycle.run_load(wh, 1, conform(xlsx.as_feed_rows(rows)), run_ts or ld.run_ts_now())
+    return wh.report()
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each repeated delivery of an extract corrects."""
+    return deliveries.changes(*_backlog(spark, folder))
+
+
 def report_export(spark: SparkSession, folder: str, run_ts: datetime | None = None,
                   max_rows: int = 1_048_575) -> DataFrame:
     """The report of the whole feed as one load, exported to workbooks;
@@ -505,6 +543,13 @@ def stream_city_hop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return feed.city_hop_alerts(feed.feed_stream(spark, folder), d["out"], d["checkpoint"])
 
 
+def stream_delivery_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Each extract day as received, damaged or missing, noted while workbooks arrive."""
+    from ledgerlake.streaming import inbox as ib
+    d = _stream_dirs(spark, "delivery_register")
+    return ib.register_deliveries(ib.file_table_stream(spark, folder, "inbox_backlog*.parquet"), d["out"], d["checkpoint"])
+
+
 def stream_load_cycle_from(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
     """Load the workbooks arriving in ``inbox`` onto the state in ``folder``
     and return the committed report."""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.schemas import TABLE_SCHEMAS
 
@@ -60,3 +63,23 @@ def persist_table(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` in one step and return it.
+
+    Rows go to a new version next to the old ones; once they are complete, a pointer
+    to the version is written.  Readers follow the newest pointer, so they see the old
+    table or the new one, never a part.  Files of old versions stay until the storage's
+    own rules remove them.
+    """
+    version = time.time_ns()
+    write_table(df, f"{path}/version={version}")
+    df.sparkSession.range(0, 1, 1, 1).selectExpr(f"{version}L as version").write.mode("append").parquet(f"{path}/_current")
+    return current_table(df.sparkSession, path, df.schema)
+
+
+def current_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``replace_table`` last wrote to ``path``."""
+    newest = spark.read.schema("version long").parquet(f"{path}/_current").agg(F.max("version")).first()[0]
+    return spark.read.schema(schema).parquet(f"{path}/version={newest}")
