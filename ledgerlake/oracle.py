@@ -6,6 +6,7 @@ code of their jobs and are collected here.
 """
 
 from ledgerlake.operators import analytics
+from ledgerlake.operators.cases import COMPROMISED_TERMINALS_SQL
 from ledgerlake.operators.dimensions import as_of_sql, timeline_sql
 from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 
@@ -23,6 +24,7 @@ ORACLE_SQL = {
     "shared_identifiers": analytics.SHARED_IDENTIFIERS_SQL,
     "inactive_cards": analytics.INACTIVE_CARDS_SQL,
     "client_fio": CLIENT_FIO_SQL,
+    "compromised_terminals": COMPROMISED_TERMINALS_SQL,
     "timeline_clients": timeline_sql(CLIENTS),
     "timeline_accounts": timeline_sql(ACCOUNTS),
     "timeline_cards": timeline_sql(CARDS),
