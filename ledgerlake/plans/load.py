@@ -25,6 +25,11 @@ from ledgerlake.schemas import DIMENSIONS, TS
 from ledgerlake.sources.tables import read_table
 
 
+def read_mark(meta: DataFrame) -> datetime | None:
+    """The load mark as a Python value (one scalar through the driver)."""
+    return meta.agg(F.max("max_date")).first()[0]
+
+
 @dataclass
 class WarehouseState:
     """The tables a load reads: fact, mark, current rows and history."""
@@ -35,8 +40,7 @@ class WarehouseState:
     history: dict[str, DataFrame]
 
     def mark_value(self) -> datetime | None:
-        """The load mark as a Python value (one scalar through the driver)."""
-        return self.meta.agg(F.max("max_date")).first()[0]
+        return read_mark(self.meta)
 
 
 def read_state(spark: SparkSession, folder: str) -> WarehouseState:

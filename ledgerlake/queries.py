@@ -19,7 +19,7 @@ from ledgerlake.functions.names import full_name
 from ledgerlake.operators import analytics, cases, deliveries, enrich, fraud, graph, quality
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import increment as inc
-from ledgerlake.plans import cycle
+from ledgerlake.plans import archive, cycle
 from ledgerlake.plans import load as ld
 from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACT_SCHEMA, META_SCHEMA, TERMINALS
 from ledgerlake.session import new_work_dir
@@ -96,6 +96,15 @@ def repeat_rows(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, "fact_transactions"))
 
 
+def fact_archive(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Move transactions of days long before the load mark to an archive; returns
+    the days that it holds."""
+    fact = archive.ArchivedFact(spark, new_work_dir(spark, "archived_fact"), read_table(spark, folder, "fact_transactions"))
+    mark = ld.read_mark(read_table(spark, folder, "meta_increment"))
+    fact.archive(mark and mark.date(), days)
+    return archive.days_archived(fact.archived())
+
+
 def _extract(spec):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         _, plan = _single_load(spark, folder)

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.schemas import TABLE_SCHEMAS
 
@@ -79,7 +80,15 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return current_table(df.sparkSession, path, df.schema)
 
 
+def current_version(spark: SparkSession, path: str) -> int:
+    """The version that the table at ``path`` is at; 0 before the first one."""
+    try:
+        pointers = spark.read.schema("version long").parquet(f"{path}/_current")
+    except AnalysisException:
+        return 0
+    return pointers.agg(F.max("version")).first()[0]
+
+
 def current_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table that ``replace_table`` last wrote to ``path``."""
-    newest = spark.read.schema("version long").parquet(f"{path}/_current").agg(F.max("version")).first()[0]
-    return spark.read.schema(schema).parquet(f"{path}/version={newest}")
+    return spark.read.schema(schema).parquet(f"{path}/version={current_version(spark, path)}")
