@@ -3,7 +3,7 @@
 The fact has no client column: a client is reached through card -> account ->
 client.  Both enrichments first build that chain at dimension size, then join
 the fact to it once, on ``card_num``; the terminal lookup is a second join on
-``terminal`` whose side is broadcast only after its size is checked.  The
+``terminal``, whose side Spark broadcasts if its measured size allows.  The
 fact is therefore shuffled at most once, whatever the depth of the chain, and
 a hot card is handled by adaptive skew-join splitting.
 """
