@@ -1,6 +1,9 @@
+import io
 from datetime import datetime
+from decimal import Decimal
 
-from ledgerlake.schemas import EXTRACT_COLUMNS, FEED_ROWS_SCHEMA
+from ledgerlake.schemas import DATE_COLUMNS, DECIMAL_COLUMNS, EXTRACT_COLUMNS, FEED_ROWS_SCHEMA, INTEGER_COLUMNS
+from ledgerlake.sources import xlsx
 
 
 def ts(s: str) -> datetime:
@@ -27,3 +30,22 @@ def feed(spark, rows, source="incoming/extract_20240301_000.xlsx"):
         r.update(over)
         data.append((over.get("_file", source), i + 2, *[r[c] for c in EXTRACT_COLUMNS]))
     return spark.createDataFrame(data, FEED_ROWS_SCHEMA)
+
+
+def cells(**over):
+    """A made-up sheet row in its columns' types."""
+    row = {**BASE_ROW, **over}
+
+    def typed(c):
+        if row[c] is None or not isinstance(row[c], str):
+            return row[c]
+        if c in DATE_COLUMNS:
+            return ts(row[c] if len(row[c]) > 10 else f"{row[c]} 00:00:00")
+        return int(row[c]) if c in INTEGER_COLUMNS else Decimal(row[c]) if c in DECIMAL_COLUMNS else row[c]
+    return {c: typed(c) for c in EXTRACT_COLUMNS}
+
+
+def workbook(rows, columns=EXTRACT_COLUMNS):
+    out = io.BytesIO()
+    xlsx.write_workbook(out, columns, iter([tuple(r[c] for c in columns) for r in rows]))
+    return out.getvalue()

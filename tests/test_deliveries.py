@@ -1,16 +1,15 @@
 """Archived workbooks: deliveries, their differences, the register and a rebuild."""
 
-import io
 from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from helpers import BASE_ROW, ts
+from helpers import cells, ts, workbook
 from ledgerlake import queries as q
 from ledgerlake.operators import deliveries
-from ledgerlake.schemas import CLIENTS, DATE_COLUMNS, DECIMAL_COLUMNS, EXTRACT_COLUMNS, FACT_SCHEMA, INTEGER_COLUMNS
+from ledgerlake.schemas import CLIENTS, EXTRACT_COLUMNS, FACT_SCHEMA
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import xlsx
 from ledgerlake.sources.tables import current_table, replace_table
@@ -19,25 +18,6 @@ from ledgerlake.streaming import inbox
 FILES = "path string, modification_time timestamp_ntz, length long, content binary"
 
 
-def cells(**over):
-    """A made-up sheet row in its columns' types."""
-    row = {**BASE_ROW, **over}
-
-    def typed(c):
-        if row[c] is None or not isinstance(row[c], str):
-            return row[c]
-        if c in DATE_COLUMNS:
-            return ts(row[c] if len(row[c]) > 10 else f"{row[c]} 00:00:00")
-        return int(row[c]) if c in INTEGER_COLUMNS else Decimal(row[c]) if c in DECIMAL_COLUMNS else row[c]
-    return {c: typed(c) for c in EXTRACT_COLUMNS}
-
-
-def workbook(rows, columns=EXTRACT_COLUMNS):
-    out = io.BytesIO()
-    xlsx.write_workbook(out, columns, iter([tuple(r[c] for c in columns) for r in rows]))
-    return out.getvalue()
-
-
 ONE, TWO = cells(trans_id="1"), cells(trans_id="2", date="2024-03-01 10:20:00", city="Казань", terminal="P00002")
 DELIVERED = [
     ("a/extract_20240301_000.xlsx", "2024-03-02 06:00:00", [ONE, TWO, TWO, cells(trans_id="3"), cells(trans_id=None)]),

@@ -96,5 +96,6 @@ def test_sessions_go_on_past_midnight(spark):
         WITH marked AS (SELECT *, date > lag(date, 1, '1970-01-01') OVER w + INTERVAL 30 MINUTES AS new FROM data WHERE card IS NOT NULL
                         WINDOW w AS (PARTITION BY card ORDER BY date)),
         numbered AS (SELECT *, count_if(new) OVER (PARTITION BY card ORDER BY date) AS run FROM marked)
-        SELECT card, min(date), max(date), count(*), CAST(count_if(oper_result = 'declined') AS BIGINT), sum(amount) FROM numbered GROUP BY card, run""", data=data)
+        SELECT card, min(date), max(date), count(*), CAST(count_if(oper_result = 'declined') AS BIGINT), sum(amount)
+        FROM numbered GROUP BY card, run""", data=data)
     assert len(expected) > 40 and rows_of(analytics.card_sessions(data)) == expected
