@@ -49,7 +49,7 @@ def base_reasons(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reasons", F.concat(casts, nulls, lengths))
 
 
-def _loaded_ids(clean: DataFrame, fact: DataFrame) -> DataFrame:
+def loaded_ids(clean: DataFrame, fact: DataFrame) -> DataFrame:
     """(trans_id, _repeat = true) of the clean rows' ids that the fact has."""
     ids = clean.select(F.col("trans_id").cast("string").alias("_tid")).distinct()
     return (fact.select(F.col("trans_id").alias("_tid"))
@@ -89,7 +89,7 @@ def classify(typed: DataFrame, fact: DataFrame, meta: DataFrame) -> DataFrame:
     # Per id: is it already loaded, and do its clean rows disagree?  Copies
     # collapse map-side, before the shuffle.
     per_id = clean.select(*EXTRACT_COLUMNS).distinct().groupBy("trans_id").agg(F.count("*").alias("_variants"))
-    per_id = per_id.join(_loaded_ids(clean, fact), "trans_id", "left").select(
+    per_id = per_id.join(loaded_ids(clean, fact), "trans_id", "left").select(
         "trans_id",
         F.coalesce("_repeat", F.lit(False)).alias("_repeat"),
         (F.col("_variants") > 1).alias("_conflict"))
@@ -124,7 +124,7 @@ def classify_extracts(typed: DataFrame, fact: DataFrame, mark: datetime | None,
     per_id = (clean.select("extract_date", *EXTRACT_COLUMNS).distinct()
               .groupBy("extract_date", "trans_id")
               .agg(F.max("date").alias("_date"), (F.count("*") > 1).alias("_conflict")))
-    per_id = store(per_id.join(_loaded_ids(clean, fact), "trans_id", "left")
+    per_id = store(per_id.join(loaded_ids(clean, fact), "trans_id", "left")
                    .withColumn("_repeat", F.coalesce("_repeat", F.lit(False))))
     fresh = per_id.where(~F.col("_repeat") & ~F.col("_conflict"))
 

@@ -15,6 +15,10 @@ One writer at a time.
 
 Loads that wait together share the work: all their parts are worked out in one
 pass, then each load is exported and committed in order.
+
+A correction (``plans.corrections``) is a load too.  It can take findings out of the
+report (``report_withdrawn``) and replace earlier loads (``replaced_loads``), which
+readers then no longer see.
 """
 
 from __future__ import annotations
@@ -43,6 +47,8 @@ from ledgerlake.sources.tables import persist_table, read_table, write_table
 AUDIT_SCHEMA = ("load_label string, input_rows long, loaded_rows long, repeat_rows long, quarantined_rows long, "
                 "mark_after timestamp_ntz")
 LOAD = StructField("load", LongType())
+FINDING_SCHEMA = StructType([*REPORT_SCHEMA.fields, StructField("trans_id", StringType())])
+FINDING_KEY = ["trans_id", "fraud_type"]
 EXPORTS_AT_ONCE = 4
 
 
@@ -59,7 +65,7 @@ class Warehouse:
         p = f"{self.root.rstrip('/')}/{table}"
         return p if load is None else f"{p}/load={load}"
 
-    def committed(self) -> list[int]:
+    def _marked(self) -> list[int]:
         """Ids of loads whose mark has been written, ascending."""
         try:
             m = self.spark.read.parquet(self.path("meta_increment"))
@@ -69,7 +75,21 @@ class Warehouse:
             return []
         return sorted(r[0] for r in m.select("load").distinct().collect())
 
-    def _parts(self, table: str, schema: StructType, loads: list[int], since: datetime | None = None) -> DataFrame | None:
+    def committed(self) -> list[int]:
+        """Ids of the loads that make up the warehouse, ascending: those whose mark
+        has been written and that no correction has replaced."""
+        marked = self._marked()
+        replaced = self._parts("replaced_loads", StructType([StructField("replaced", LongType())]), marked)
+        gone = {r[0] for r in replaced.collect()} if replaced is not None else set()
+        return [n for n in marked if n not in gone]
+
+    def withdrawn_extracts(self) -> set[str]:
+        """Dates of the extracts that were taken out and must not be loaded again."""
+        labels = self._parts("withdrawn_extracts", StructType([StructField("load_label", StringType())]), self._marked())
+        return {r[0] for r in labels.collect()} if labels is not None else set()
+
+    def _parts(self, table: str, schema: StructType, loads: list[int], since: datetime | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame | None:
         """The rows that ``loads`` wrote; fact rows may be limited to recent days."""
         if not loads:
             return None
@@ -79,7 +99,7 @@ class Warehouse:
             return None
         if since is not None and "day" in parts.columns:
             parts = parts.where(F.col("day") >= F.lit(since.date()))
-        return parts.where(F.col("load").isin(loads)).select(*schema.names)
+        return parts.where(F.col("load").isin(loads)).select(*schema.names, *keep)
 
     def _base(self, table: str, schema) -> DataFrame:
         if table not in self._opened:
@@ -117,18 +137,41 @@ class Warehouse:
 
     def report(self, loads: list[int] | None = None) -> DataFrame:
         """Every report row of every committed load (or of ``loads``)."""
-        return self.appended("report", REPORT_SCHEMA, loads, with_base=False)
+        return self.findings(loads).select(*REPORT_SCHEMA.names)
+
+    def findings(self, loads: list[int] | None = None) -> DataFrame:
+        """The report with each row's ``trans_id``, without rows that a later one of
+        the loads has withdrawn."""
+        loads = self.committed() if loads is None else loads
+        found = self._parts("report", FINDING_SCHEMA, loads, keep=("load",))
+        if found is None:
+            return self.spark.createDataFrame([], FINDING_SCHEMA)
+        gone = self._parts("report_withdrawn", StructType([FINDING_SCHEMA[c] for c in FINDING_KEY]), loads, keep=("load",))
+        if gone is not None:
+            same = [found[c] == gone[c] for c in FINDING_KEY]
+            found = found.join(gone, [*same, found["load"] < gone["load"]], "left_anti")
+        return found.select(*FINDING_SCHEMA.names)
 
     def quarantine(self) -> DataFrame:
         """Rejected rows of every committed load, and landed rows of no extract."""
         rejected = self.appended("quarantine", QUARANTINE_SCHEMA, with_base=False)
         try:
-            landed = self.spark.read.parquet(self.path("feed_landed"))
+            landed = self.landed()
         except AnalysisException:
             return rejected
         return rejected.unionByName(landed.where("extract_date is null").select(
             "source_file", "sheet_row", "trans_id", F.array(F.lit("no_extract_date")).alias("reasons")))
 
+    def landed(self) -> DataFrame:
+        """The typed rows of every extract that was landed, with its date."""
+        schema = StructType([*TYPED_FEED_SCHEMA.fields, StructField("extract_date", StringType())])
+        return self.spark.read.schema(schema).parquet(self.path("feed_landed"))
+
+    def loads_by_extract(self) -> dict[str, int]:
+        """The committed load of each extract date."""
+        audit = self._parts("load_audit", StructType.fromDDL(AUDIT_SCHEMA), self.committed(), keep=("load",))
+        return dict(audit.select("load_label", "load").collect()) if audit is not None else {}
+
     def reconciliation(self) -> DataFrame:
         """What became of the rows of each committed load, and the mark after it."""
         return self.appended("load_audit", StructType.fromDDL(AUDIT_SCHEMA), with_base=False)
@@ -291,6 +334,7 @@ def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] =
     """
     before = wh.committed()
     done = {r[0] for r in wh.reconciliation().select("load_label").collect()} if before else set()
+    done |= wh.withdrawn_extracts()
     dated = typed.withColumn("extract_date", F.nullif(extract_date(F.col("source_file")), F.lit("")))
     new = {r[0] for r in dated.select("extract_date").distinct().collect()} - done
     waiting = sorted(new - {None})
@@ -299,12 +343,22 @@ def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] =
         (dated.where(F.col("extract_date").isNull() | F.col("extract_date").isin(waiting))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("extract_date").parquet(wh.path("feed_landed")))
-    if not waiting:
-        return []
-    schema = StructType([*TYPED_FEED_SCHEMA.fields, StructField("extract_date", StringType())])
-    landed = wh.spark.read.schema(schema).parquet(wh.path("feed_landed")).where(F.col("extract_date").isin(waiting))
-    # Numbers that no earlier attempt has used, as it may have left parts behind.
-    first = max([time.time_ns() // 1000, *(n + 1 for n in before)])
+    if waiting:
+        load_landed(wh, waiting, run_ts(), params, only, exporter)
+    return waiting
+
+
+def next_load(before: list[int]) -> int:
+    """A number that no earlier attempt has used, as it may have left parts behind."""
+    return max([time.time_ns() // 1000, *(n + 1 for n in before)])
+
+
+def load_landed(wh: Warehouse, waiting: list[str], run_ts: datetime, params: fraud.RuleParams = fraud.RuleParams(),
+                only: tuple[DimSpec, ...] | None = None, exporter: Exporter | None = None) -> None:
+    """Load the extracts of the dates ``waiting`` from the landed rows."""
+    before = wh.committed()
+    landed = wh.landed().where(F.col("extract_date").isin(waiting))
+    first = next_load(before)
     labels = dict(enumerate(waiting, first))
     state = wh.state(before, dims=only != ())
     numbers = wh.spark.createDataFrame([(v, k) for k, v in labels.items()], "extract_date string, load long")
@@ -312,5 +366,4 @@ def run_cycle(wh: Warehouse, typed: DataFrame, run_ts: Callable[[], datetime] =
         inc.classify_extracts(landed, state.fact, state.mark_value(), waiting,
                               store=lambda ids: persist_table(ids, wh.path("extract_ids", first)))
         .join(F.broadcast(numbers), "extract_date"), wh.path("classified", first))
-    _apply(wh, labels, before, classified, state, run_ts(), params, only, exporter)
-    return waiting
+    _apply(wh, labels, before, classified, state, run_ts, params, only, exporter)

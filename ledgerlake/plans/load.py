@@ -110,8 +110,9 @@ def report_for_load(old_fact: DataFrame, fact_new: DataFrame, segments: dict[str
                     store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Report rows of one load: its new transactions hit by any rule.
 
-    ``fact_new`` has a ``load`` column, which the report rows keep.  Older fact rows than ``since`` (see ``look_back_start``) are filtered out at
-    the scan.  ``segments`` are the dimensions' after the load.  ``store`` may
+    ``fact_new`` has a ``load`` column, which the report rows keep beside the
+    ``trans_id``.  Older fact rows than ``since`` (see ``look_back_start``) are filtered
+    out at the scan.  ``segments`` are the dimensions' after the load.  ``store`` may
     write the enriched rows, so that the rules start from a stored table.
     """
     if since is not None:
@@ -119,7 +120,7 @@ def report_for_load(old_fact: DataFrame, fact_new: DataFrame, segments: dict[str
     fact = old_fact.withColumn("load", F.lit(None).cast("long")).unionByName(fact_new)
     enriched = enrich_segments(fact, segments, keep=("load",))
     flagged = fraud.apply_rules(store(enriched), params).where(F.col("load").isNotNull())
-    return fraud.report_rows(flagged, run_ts, "load")
+    return fraud.report_rows(flagged, run_ts, "trans_id", "load")
 
 
 def run_ts_now() -> datetime:

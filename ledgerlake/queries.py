@@ -19,7 +19,7 @@ from ledgerlake.functions.names import full_name
 from ledgerlake.operators import analytics, cases, deliveries, enrich, fraud, graph, quality
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import increment as inc
-from ledgerlake.plans import archive, cycle
+from ledgerlake.plans import archive, corrections, cycle
 from ledgerlake.plans import load as ld
 from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACT_SCHEMA, META_SCHEMA, TERMINALS
 from ledgerlake.session import new_work_dir
@@ -447,6 +447,22 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "input_rows", "loaded_rows", "repeat_rows", "quarantined_rows", "mark_after")
 
 
+def quarantine_recovery(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load every extract, then the quarantined transactions that are sound in
+    themselves; returns what became of each of those, with its fraud findings."""
+    return corrections.recover_quarantined(_cycle(spark, folder), run_ts or ld.run_ts_now())
+
+
+def extract_withdrawal(spark: SparkSession, folder: str, extract: str = "20240315",
+                       run_ts: datetime | None = None) -> DataFrame:
+    """Load every extract, then take a faulty one back out; returns the fraud
+    findings before and after, and what changed."""
+    wh = _cycle(spark, folder)
+    loads = wh.committed()
+    corrections.withdraw_extract(wh, extract, run_ts or ld.run_ts_now())
+    return corrections.finding_changes(wh.findings(loads), wh.findings())
+
+
 def landing_overwrite(spark: SparkSession, folder: str, extract: str = "20240301",
                       landing: str | None = None) -> DataFrame:
     """Replace the landing table at ``landing`` (by default a new one) with one
