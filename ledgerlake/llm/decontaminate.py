@@ -1,11 +1,12 @@
 """Documents that hold passages of a test set, also edited ones.
 
-Every run of three words of a test item is looked up in all documents, as an edit
-breaks the runs around it and any of the others may be all that is left.  Around
-the runs found, a Smith-Waterman alignment compares the document with the item
-word by word; its score, as a share of the item's own, tolerates changed, missing
-and added words.  Where only an everyday phrase is shared, the passage has too few
-of the item's words to reach the least score, and is not aligned.
+The seeds of the search are runs of three words of a test item that are rare in the
+corpus.  A first pass counts the documents that hold each run; everyday phrases are
+then left out, so that a document meets only items it has something particular in
+common with.  All other runs are looked up, as an edit breaks those around it and any
+may be all that is left.  Around the seeds found, a Smith-Waterman alignment compares
+the document with the item word by word; its score, as a share of the item's own,
+tolerates changed, missing and added words.
 
 Test items are handled in blocks of ``BLOCK_ITEMS``, each broadcast, so neither a
 large test set nor a large corpus is ever shuffled by its words.
@@ -28,6 +29,10 @@ from ledgerlake.llm.common import map_slices, whole_text
 BLOCK_ITEMS = 20_000
 RUN = 3
 LEAST_SCORE = 0.5
+# A run is an everyday phrase if more than this share of all documents has it, and it
+# is this many times as frequent as the item's middle run (which the item itself has
+# too): a test item that was copied often keeps its seeds.
+COMMON, ABOVE_MIDDLE = 0.01, 10
 MATCH, MISMATCH, GAP = 2, -1, -1
 _BLANKS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
@@ -41,12 +46,21 @@ class Items:
 
     def __init__(self, rows: list):
         self.vocabulary: dict[bytes, int] = {}
-        self.words = {r["item_id"]: np.array([self.vocabulary.setdefault(w, len(self.vocabulary))
-                                              for w in words_of(r["text"])], np.int64) for r in rows}
+        self.ids = [r["item_id"] for r in rows]
+        self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(r["text"])], np.int64)
+                      for r in rows]
+        self.choose_seeds({}, 0)
+
+    def choose_seeds(self, n_docs_with: dict[int, int], n_docs: int) -> None:
+        """Take the runs of each item that aren't everyday phrases as seeds."""
         self.where = defaultdict(list)
-        for item, words in self.words.items():
-            for run in set(self.runs(words).tolist()):
-                self.where[run].append(item)
+        for item, words in enumerate(self.words):
+            runs = np.unique(self.runs(words)).tolist()
+            found = np.array([n_docs_with.get(r, 0) for r in runs])
+            limit = max(COMMON * n_docs, ABOVE_MIDDLE * (1 + np.median(found))) if runs else 0
+            for run, n in zip(runs, found):
+                if n <= limit:
+                    self.where[run].append(item)
         self.seeds = np.array(sorted(self.where), np.int64)
 
     def runs(self, words: np.ndarray) -> np.ndarray:
@@ -106,7 +120,7 @@ def _compare(items: Items, words: np.ndarray) -> list[tuple]:
                 score, end = align(own, passage)
                 best = max(best, (score, first + end, int(near[0])))
         if best[0] >= LEAST_SCORE:
-            found.append((item, best[0], max(best[1] - len(own), 0), best[1]))
+            found.append((items.ids[item], best[0], max(best[1] - len(own), 0), best[1]))
     return found
 
 
@@ -117,18 +131,37 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has (item_id, text).  Items of fewer than three words, and
     missing texts on either side, are never found; an item that occurs several
-    times in a document gives one row, with its best place.
+    times in a document gives one row, with its best place.  Texts that share an
+    ``item_id`` are looked for each on its own.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    tests = benchmark.where("item_id is not null").select("item_id", whole_text().alias("text"))
+    tests = benchmark.where("item_id is not null").select("item_id", whole_text().alias("text")).distinct()
     blocks = 1 + tests.count() // BLOCK_ITEMS
-    parts = [_scan(texts, tests, F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i) for i in range(blocks)]
+    parts = [_scan(texts, tests, F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i) for i in range(blocks)]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _documents_with_runs(texts: DataFrame, items: Items) -> dict[int, int]:
+    """How many documents hold each run of the items.  Tasks add up their own rows
+    first; at most the runs of one block of items reach the driver."""
+    all_items = texts.sparkSession.sparkContext.broadcast(items)
+
+    def count():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            block = all_items.value
+            runs = [np.unique(block.hits(block.read(text.as_py()))[1]) for text in batch.column(0)]
+            run, n = np.unique(np.concatenate(runs), return_counts=True)
+            return pa.record_batch([pa.array(run, pa.int64()), pa.array(n, pa.int64())], ["run", "n"])
+        return step
+
+    counts = map_slices(texts.select("text"), count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return dict(counts.collect())
+
+
 def _scan(texts: DataFrame, tests: DataFrame, chosen) -> DataFrame:
     context = texts.sparkSession.sparkContext
     items = Items(tests.where(chosen).collect())
+    items.choose_seeds(_documents_with_runs(texts, items), texts.count())
     all_items = context.broadcast(items)
     doc, item = texts.schema["doc_id"].dataType.simpleString(), tests.schema["item_id"].dataType.simpleString()
 

@@ -5,8 +5,9 @@ line hash gets a HyperLogLog sketch of the sites it occurs on; tasks fill
 sketches and Spark merges them, so a very common line costs one sketch a task.
 Where an estimate is near the threshold, the sites of those lines are counted
 exactly.  Lines on enough sites are boilerplate and are taken out of every text
-that has a line of its own, however much of it they make up.  A text without one
-is a copy of a whole page, which is a matter for removing near-duplicates.
+that has a line of its own, however short they are and however much of it they make
+up.  A text without one is a copy of a whole page, which is a matter for removing
+near-duplicates.
 """
 
 from __future__ import annotations
@@ -17,29 +18,27 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import store, whole_text
 
 MIN_SITES = 5
-MIN_CHARS = 20           # shorter lines recur by chance
-LEAST_SHORT = 0.5        # share of a text from which short lines count as its own
 SKETCH_BITS = 8          # 2^8 registers: a standard error of 6.5 %
 MARGIN = 0.3             # share of the threshold within which sites are counted
+BLANKS = " \t\r\n"
 
 
-def _key(line: Column) -> Column:
-    """Hash of a line without blanks at its ends."""
-    return F.xxhash64(F.trim(line))
+def _bare(text) -> Column:
+    """The text without blanks at its ends."""
+    return F.trim(text, F.lit(BLANKS))
 
 
-def _line_keys(docs: DataFrame, column: str) -> DataFrame:
-    """(column, line_key) of the lines long enough to judge."""
-    return (docs.select(column, F.explode(F.split(whole_text(), "\n")).alias("line"))
-            .where(F.length(F.trim("line")) >= MIN_CHARS)
-            .select(column, _key(F.col("line")).alias("line_key")))
+def _line_keys(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The columns, and place and hash of each line that isn't blank."""
+    lines = docs.select(*columns, F.posexplode(F.split(whole_text(), "\n")).alias("at", "line"))
+    return lines.where(_bare("line") != "").withColumn("line_key", F.xxhash64(_bare("line"))).drop("line")
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line_key, n_sites) of the lines that occur in at least ``min_sites``
     different values of ``source``; missing sources don't count.  ``n_sites``
     is exact near the threshold, else an estimate."""
-    lines = _line_keys(docs.where(F.col("source").isNotNull()), "source")
+    lines = _line_keys(docs.where(F.col("source").isNotNull()), "source").select("source", "line_key")
     margin = -(-min_sites * MARGIN // 1)
     spread = store(
         lines.groupBy("line_key")
@@ -54,20 +53,22 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``.
 
-    Returns all rows and columns, and ``n_lines_removed`` (int).  A text stays
-    as it is if nothing else is left of it than short lines that make up less
-    than half, and so do missing and empty ones.
+    Returns all rows and columns, and ``n_lines_removed`` (int), in place of a column
+    of that name.  A text stays as it is if nothing else is left of it, and so do
+    missing and empty ones.  Rows that share a ``doc_id`` are cleaned each by its own text.
     """
-    keys = (_line_keys(docs, "doc_id").join(widespread_lines(docs, min_sites), "line_key")
-            .groupBy("doc_id").agg(F.collect_set("line_key").alias("_keys")))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_keys", _key(x)) | (F.length(F.trim(x)) < MIN_CHARS))
-    cleaned = (docs.join(keys, "doc_id", "left")
-               .withColumn("_kept", F.when(F.col("_keys").isNotNull(), kept)))
-    text = F.array_join("_kept", "\n")
-    own = (F.exists("_kept", lambda x: F.length(F.trim(x)) >= MIN_CHARS)
-           | (F.length(text) >= LEAST_SHORT * F.length("text")))
+    text_key = F.xxhash64(whole_text()).alias("text_key")
+    gone = (_line_keys(docs, "doc_id", text_key).join(widespread_lines(docs, min_sites), "line_key")
+            .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("gone")))
+    # The text is split once, then its other lines are picked by their place.
+    split = F.array(F.split("text", "\n"))
+    kept = F.transform(split, lambda x: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("gone")), lambda i: x[i]))[0]
+    cleaned = (docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.col("text"), text_key)
+               .join(gone, ["doc_id", "text_key"], "left")
+               .select("row", "gone", F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).alias("kept")))
+    own = _bare("kept") != ""
     return cleaned.select(
-        *(F.when(own, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-          for c in docs.columns),
-        F.when(own, F.size(lines) - F.size("_kept")).otherwise(0).alias("n_lines_removed"))
+        *(F.when(own, F.col("kept")).otherwise(F.col("row.text")).alias("text") if c == "text" else F.col("row")[c].alias(c)
+          for c in docs.columns if c != "n_lines_removed"),
+        F.when(own, F.size("gone")).otherwise(0).alias("n_lines_removed"))
