@@ -9,6 +9,7 @@ wrote.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,12 @@ from ledgerlake.functions.names import full_name
 from ledgerlake.operators import analytics, cases, deliveries, enrich, fraud, graph, quality
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import increment as inc
-from ledgerlake.plans import archive, corrections, cycle
+from ledgerlake.plans import archive, corrections, cycle, masking
 from ledgerlake.plans import load as ld
-from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACT_SCHEMA, META_SCHEMA, TERMINALS
+from ledgerlake.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, FACT_SCHEMA, META_SCHEMA, STATE_TABLES, TERMINALS
 from ledgerlake.session import new_work_dir
-from ledgerlake.sources.tables import persist_table, read_table, replace_table
+from ledgerlake.sources.tables import persist_table, read_table, replace_table, table_path
+from ledgerlake.sources.warehouse import reset_report
 
 SPECS = {d.name: d for d in DIMENSIONS}
 DEFAULT_AS_OF = datetime(2024, 2, 15)
@@ -472,6 +474,22 @@ def landing_overwrite(spark: SparkSession, folder: str, extract: str = "20240301
     return replace_table(typed.drop("cast_errors"), landing or new_work_dir(spark, "src_increment"))
 
 
+def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a warehouse that holds copies of the tables in ``folder`` afresh; returns
+    the tables' columns, and their rows before and after."""
+    root = new_work_dir(spark, "reset_warehouse")
+    for name in STATE_TABLES:
+        persist_table(read_table(spark, folder, name), table_path(root, name))
+    return reset_report(spark, root)
+
+
+def masked_copy(spark: SparkSession, folder: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """Copy the extracts and the warehouse without real client data to ``target`` (by
+    default a new folder); returns the copied extract rows.  Copies made with the same
+    ``secret`` fit together; by default it is a new one that nobody knows."""
+    return masking.masked_copy(spark, folder, target or new_work_dir(spark, "masked"), secret or secrets.token_hex())
+
+
 # --------------------------------------------------------------------------
 # workbooks
 # --------------------------------------------------------------------------

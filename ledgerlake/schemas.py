@@ -175,5 +175,7 @@ TABLE_SCHEMAS = {
 for _d in DIMENSIONS:
     TABLE_SCHEMAS[_d.current_table] = _d.current_schema()
     TABLE_SCHEMAS[_d.history_table] = _d.history_schema()
+# The tables that a load starts from.
+STATE_TABLES = [n for n in TABLE_SCHEMAS if n not in ("report", "feed_rows")]
 
 BOOL = BooleanType()

@@ -76,10 +76,15 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     version = time.time_ns()
     write_table(df, f"{path}/version={version}")
-    df.sparkSession.range(0, 1, 1, 1).selectExpr(f"{version}L as version").write.mode("append").parquet(f"{path}/_current")
+    point_to(df.sparkSession, path, version)
     return current_table(df.sparkSession, path, df.schema)
 
 
+def point_to(spark: SparkSession, path: str, version: int) -> None:
+    """Make a complete version the one that readers of ``path`` see."""
+    spark.range(0, 1, 1, 1).selectExpr(f"{version}L as version").write.mode("append").parquet(f"{path}/_current")
+
+
 def current_version(spark: SparkSession, path: str) -> int:
     """The version that the table at ``path`` is at; 0 before the first one."""
     try:
