@@ -1,7 +1,7 @@
 """Chat transcripts as turns of known roles.
 
 A transcript is lines of text, some of which begin with a speaker's marker
-("User:", "### Assistant", "Q:"), while others go on or have lost theirs.  A
+("User:", "### Assistant", "Q:", "<|im_start|>user"), while others go on or have lost theirs.  A
 hidden Markov model has a state for the first and for the later lines of each
 role.  Which role follows which, and how long the lines of a role are, is counted
 on conversations with known roles; markers speak for their role.  The most likely
@@ -24,8 +24,10 @@ ROLES = ("system", "user", "assistant")
 NAMES = {"system": "system|instructions?|context",
          "user": "user|human|question|prompter|customer|q",
          "assistant": "assistant|ai|bot|answer|agent|model|a"}
-MARKER = re.compile(r"^\s*(?:[#*>\[<|-]+\s*)?(?:" + "|".join(f"(?P<{r}>{n})" for r, n in NAMES.items())
-                    + r")\s*(?:[\]>|*]*\s*:[*]*|[\]>|]+)\s*", re.IGNORECASE)
+# A heading or a start tag makes a name on a line of its own a marker.
+MARKER = re.compile(r"^\s*(?:(?P<alone>#+|<\|im_start\|>)|[#*>\[<|-]+)?\s*(?:" + "|".join(f"(?P<{r}>{n})" for r, n in NAMES.items())
+                    + r")\s*(?:[\]>|*]*\s*:[*]*|[\]>|]+|(?(alone)$|(?!)))\s*", re.IGNORECASE)
+END = re.compile(r"<\|(?:im_)?end\|>\s*$")
 LENGTHS = 6           # classes of line length, by powers of four
 MARKED, WRONG, STRAY = 0.7, 0.01, 0.002   # first line has its marker, another's; a later line has one
 
@@ -91,8 +93,8 @@ def learn_roles(turns: DataFrame) -> RoleModel:
 
 
 def read_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
-    """(role, text) of the turns of a transcript, without markers."""
-    lines = text.split("\n")
+    """(role, text) of the turns of a transcript, without markers and end tags."""
+    lines = [END.sub("", x) for x in text.split("\n")]
     if not text.strip():
         return []
     marks = [MARKER.match(x) for x in lines]
@@ -104,14 +106,27 @@ def read_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
             turns.append((ROLES[state // 2], [plain]))
         else:
             turns[-1][1].append(line)
-    return [(role, "\n".join(x)) for role, x in turns]
+    # A marker on a line of its own is no line of the turn.
+    return [(role, "\n".join(x if x[0] or len(x) == 1 else x[1:])) for role, x in turns]
+
+
+def write_chat(turns: list[tuple[str, str]]) -> str:
+    """Turns in one form, which ``read_chat`` reads back: tags inside a text get a
+    backslash."""
+    return "".join(f"<|{role}|>\n" + re.sub(r"<(\\*)\|", r"<\\\1|", text) + "<|end|>\n" for role, text in turns)
+
+
+def read_chat(chat: str) -> list[tuple[str, str]]:
+    """The (role, text) that ``write_chat`` wrote."""
+    return [(role, re.sub(r"<\\(\\*)\|", r"<\1|", text))
+            for role, text in re.findall(r"<\|(\w+)\|>\n(.*?)<\|end\|>\n", chat, re.DOTALL)]
 
 
 def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """(conv_id, roles, turns, chat) of every transcript (conv_id, text).
 
     ``chat`` writes each turn as ``<|role|>``, a new line, its text and
-    ``<|end|>``.  A missing or blank transcript has no turns and an empty chat.
+    ``<|end|>`` (see ``write_chat``).  A missing or blank transcript has no turns and an empty chat.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
 
@@ -121,7 +136,7 @@ def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:
             return pa.record_batch(
                 [batch.column(0), pa.array([[r for r, _ in x] for x in read], pa.list_(pa.string())),
                  pa.array([[t for _, t in x] for x in read], pa.list_(pa.string())),
-                 pa.array(["".join(f"<|{r}|>\n{t}<|end|>\n" for r, t in x) for x in read], pa.string())],
+                 pa.array([write_chat(x) for x in read], pa.string())],
                 ["conv_id", "roles", "turns", "chat"])
         return step
 

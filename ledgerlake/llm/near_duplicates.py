@@ -16,6 +16,8 @@ links that connect something new leave the task.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,13 +29,25 @@ from ledgerlake.operators.graph import components
 
 SHINGLE = 5
 SKETCH = 32
-# Of two full sketches of sets that are 85 % alike, fewer than 15 values are
-# shared once in ten million pairs.
-SHARED = 15 / SKETCH
+MISSED = 1e-7             # chance that sketches of similar sets share too few values
 PERCENT = 85
 BLOCK = 1_000_000         # shingles in one block of a group, on average
 
 
+def shared_values(percent: int) -> float:
+    """The part of their values that the sketches of two sets share which are
+    ``percent`` % alike, but for a chance of ``MISSED``.
+
+    Each of the least values of both sets together is in both with that probability.
+    """
+    p, n = percent / 100, 0
+    fewer = (1 - p) ** SKETCH
+    while fewer < MISSED and n < SKETCH:
+        n += 1
+        fewer += comb(SKETCH, n) * p**n * (1 - p) ** (SKETCH - n)
+    return n / SKETCH
+
+
 def shingle_set(text: str) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of five words."""
     # Bytes are lower-cased and split as ASCII, whatever else they hold.
@@ -79,14 +93,14 @@ def _sets(docs: DataFrame, whole: bool) -> DataFrame:
                       f"doc_id {kind}, n long, " + ("hashes binary" if whole else "set_key binary, sketch array<long>"))
 
 
-def _postings(classes: DataFrame) -> DataFrame:
+def _postings(classes: DataFrame, percent: int) -> DataFrame:
     """(value, doc_id, n): each document under its rarest values, as far as
     others have them too."""
     values = classes.select("doc_id", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
     size = F.size("sketch")
     # Values of one document only are its rarest and need no entry.
-    entered = (size - F.floor(size * SHARED) + 1) - (size - F.size("common"))
+    entered = (size - F.floor(size * shared_values(percent)) + 1) - (size - F.size("common"))
     kept = (values.join(common, "value").groupBy("doc_id")
             .agg(F.array_sort(F.collect_list(F.struct("docs", "value"))).alias("common")))
     return (classes.join(kept, "doc_id").where(entered > 0)
@@ -115,11 +129,12 @@ def connecting_links(ids: list, sets: list[np.ndarray], percent: int) -> list[tu
     starts = np.cumsum([0, *(min(n, SKETCH) for n in sizes[:-1])])
     marked = np.zeros(len(index), bool)
     group, links = np.arange(len(ids)), []
+    enough = np.floor(shared_values(percent) * np.minimum(sizes, SKETCH))
     for i, part in enumerate(parts[:-1]):
         marked[part] = True
         shared = np.add.reduceat(marked[sketches], starts)
         near = np.flatnonzero(
-            (group != group[i]) & (np.arange(len(ids)) > i) & (shared >= np.floor(SHARED * np.minimum(sizes, SKETCH)))
+            (group != group[i]) & (np.arange(len(ids)) > i) & (shared >= enough)
             & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
         if len(near):
             both = np.add.reduceat(marked[np.concatenate([parts[k] for k in near])],
@@ -157,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     every = store(_sets(docs, whole=False), "sketches")
     first = every.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = every.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    postings = store(_postings(classes), "postings")
+    postings = store(_postings(classes, percent), "postings")
     sets = store(_sets(docs.join(postings.select("doc_id").distinct(), "doc_id", "left_semi"), whole=True)
                  .dropDuplicates(["doc_id"]), "shingle-sets")
 
