@@ -2,7 +2,10 @@
 
 import time
 
+import pytest
+
 from helpers import feed, ts
+from ledgerlake import queries as q
 from ledgerlake.session import new_work_dir
 from ledgerlake.streaming import feed as streams
 
@@ -54,3 +57,11 @@ def test_terminal_windows_follow_late_and_conflicting_rows(spark):
 def test_rejected_cells_are_counted_over_runs(spark):
     *_, after = _in_two_runs(spark, streams.quarantine_monitor, "out", "checkpoint")
     assert after == [("incoming/extract_20240301_000.xlsx", "cast:amount", 1)]
+
+
+@pytest.mark.parametrize("job, rows", [
+    (q.stream_city_hop_alerts, 2), (q.stream_dedup_trans, 3)])
+def test_streams_read_a_table_of_many_files(spark, job, rows):
+    folder = new_work_dir(spark, "arriving")
+    feed(spark, FIRST).repartition(2).write.parquet(f"{folder}/feed_rows.parquet")
+    assert job(spark, folder).count() == rows
