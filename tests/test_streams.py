@@ -60,7 +60,7 @@ def test_rejected_cells_are_counted_over_runs(spark):
 
 
 @pytest.mark.parametrize("job, rows", [
-    (q.stream_city_hop_alerts, 2), (q.stream_terminal_windows, 3), (q.stream_dedup_trans, 3)])
+    (q.stream_city_hop_alerts, 2), (q.stream_terminal_windows, 3), (q.stream_quarantine_monitor, 1), (q.stream_dedup_trans, 3)])
 def test_streams_read_a_table_of_many_files(spark, job, rows):
     folder = new_work_dir(spark, "arriving")
     feed(spark, FIRST).repartition(2).write.parquet(f"{folder}/feed_rows.parquet")
