@@ -72,6 +72,11 @@ def test_changes_agree_with_comparing_id_by_id(spark):
         (2, "changed"), (3, "removed"), (4, "added"), (5, "added"), (5, "ambiguous")}
 
 
+def test_register_reads_a_listing_of_many_files(spark):
+    got = q.stream_delivery_register(spark, folder_with(spark, DELIVERED))
+    assert got.where("file_count > 0").count() == 4
+
+
 def test_register_shows_gaps_damage_and_order(spark):
     folder, work = new_work_dir(spark, "arriving"), new_work_dir(spark, "register")
     # The last files arrive first, some are listed twice, and the stream is started again.
