@@ -13,11 +13,12 @@ from ledgerlake.schemas import (
     AMOUNT, DATE_COLUMNS, DECIMAL_COLUMNS, EXTRACT_COLUMNS, INTEGER_COLUMNS,
 )
 
-# Leading/trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every white space character of Unicode.
+WHITE_SPACE = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # Cell patterns accepted by the typed columns.
 INTEGER_PATTERN = r"^[0-9]+(\.0)?$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 # Typed columns, in extract order: the cells that can fail a cast.
 CHECKED_COLUMNS = [c for c in EXTRACT_COLUMNS
@@ -26,37 +27,17 @@ CHECKED_COLUMNS = [c for c in EXTRACT_COLUMNS
 
 def trimmed(c: Column) -> Column:
     """The cell without surrounding white space; NULL when nothing is left."""
-    t = F.regexp_replace(c, _EDGE_SPACE, "")
-    return F.when(t != F.lit(""), t)
+    return F.nullif(F.trim(c, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def parse_integer(t: Column) -> Column:
     """Digits with an optional '.0' as bigint; NULL when the text does not fit."""
-    digits = F.regexp_replace(t, r"\.0$", "")
-    return F.when(t.rlike(INTEGER_PATTERN), digits.try_cast("bigint"))
-
-
-def date_parts(t: Column) -> Column:
-    """The numeric fields of a cell shaped like a date, or NULL."""
-    return F.when(t.rlike(DATE_PATTERN), F.split(t, "[- :]"))
-
-
-def timestamp_from_parts(parts: Column) -> Column:
-    """A zone-less timestamp from ``date_parts``; NULL unless it names a real
-    calendar instant (make_timestamp would roll second 60 into the next
-    minute, so seconds are checked)."""
-    def p(i, default=None):
-        v = F.try_element_at(parts, F.lit(i)).cast("int")
-        return v if default is None else F.coalesce(v, F.lit(default))
-
-    sec = p(6, 0)
-    value = F.try_make_timestamp_ntz(p(1), p(2), p(3), p(4, 0), p(5, 0), sec)
-    return F.when(sec < 60, value)
+    return F.when(t.rlike(INTEGER_PATTERN), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def parse_timestamp(t: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DD' naming a real instant, zone-less."""
-    return timestamp_from_parts(date_parts(t))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_amount(t: Column) -> Column:
@@ -72,30 +53,28 @@ def conform(raw: DataFrame, passthrough: tuple[str, ...] = ("source_file", "shee
     (extract column order; empty when every cell casts).  Passthrough columns
     are kept in front.
 
-    The work is split into projections (trim, split dates, type, flag) so
+    The work is split into projections (trim, type, flag) so
     that each expression is computed once per cell and later steps refer to
     plain columns instead of repeating the text processing.
     """
     keep = [F.col(p) for p in passthrough]
     step1 = raw.select(*keep, *[trimmed(F.col(c)).alias(f"_t_{c}") for c in EXTRACT_COLUMNS])
-    step2 = step1.select(
-        "*", *[date_parts(F.col(f"_t_{c}")).alias(f"_p_{c}") for c in DATE_COLUMNS])
 
     def typed(c):
         t = F.col(f"_t_{c}")
         if c in INTEGER_COLUMNS:
             return parse_integer(t)
         if c in DATE_COLUMNS:
-            return timestamp_from_parts(F.col(f"_p_{c}"))
+            return parse_timestamp(t)
         if c in DECIMAL_COLUMNS:
             return parse_amount(t)
         return t
 
-    step3 = step2.select(*keep, *[typed(c).alias(c) for c in EXTRACT_COLUMNS],
+    step2 = step1.select(*keep, *[typed(c).alias(c) for c in EXTRACT_COLUMNS],
                          *[F.col(f"_t_{c}") for c in CHECKED_COLUMNS])
     failed = [F.when(F.col(f"_t_{c}").isNotNull() & F.col(c).isNull(), F.lit(c))
               for c in CHECKED_COLUMNS]
-    return step3.select(*keep, *EXTRACT_COLUMNS,
+    return step2.select(*keep, *EXTRACT_COLUMNS,
                         F.array_compact(F.array(*failed)).alias("cast_errors"))
 
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from helpers import feed, ts
-from ledgerlake.functions.conform import conform
+from ledgerlake.functions.conform import WHITE_SPACE, conform, trimmed
 from ledgerlake.operators.increment import base_reasons
 from ledgerlake.operators.quality import long_texts, null_cells
 
@@ -50,3 +50,13 @@ def test_text_kept_as_stored(spark):
     r = conform(rows).select("last_name", "city").first()
     assert r["last_name"] == "ОБРАЗЕЦ «Тест» & <x>" and r["city"] == "Казань"
     assert conform(rows).where(F.size("cast_errors") > 0).count() == 0
+
+
+def test_cells_are_trimmed_without_patterns(spark):
+    edge = [chr(i) for i in range(0x10000) if chr(i).isspace() and not 0x1C <= i <= 0x1F]
+    assert sorted(WHITE_SPACE) == edge
+    cells = spark.createDataFrame([(f"{c}a{c}b{c}",) for c in edge], "cell string")
+    out = cells.select("cell", trimmed(F.col("cell")).alias("text"))
+    assert all(r["text"] == r["cell"][1:-1] for r in out.collect())
+    # A pattern for each cell took most of the time of a load's typing.
+    assert "regexp_replace" not in conform(feed(spark, [{}]))._jdf.queryExecution().optimizedPlan().toString()
