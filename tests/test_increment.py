@@ -61,3 +61,18 @@ def test_repeat_rows_tells_reuse(spark):
     out = {r["sheet_row"]: r["same_values"] for r in inc.repeat_rows(conform(rows), fact).collect()}
     # Row 2 has a NULL amount (not clean); row 3 differs from the fact's NULL amount.
     assert out == {3: False}
+
+
+def test_only_known_and_conflicting_ids_are_joined_to_the_rows(spark):
+    stored = []
+    rows = feed(spark, [
+        {"trans_id": "1"},                                          # already loaded
+        {"trans_id": "2"}, {"trans_id": "2"},                       # identical copies
+        {"trans_id": "3", "patronymic": "", "oper_type": "x"},      # the same text in another column
+        {"trans_id": "3", "patronymic": "x", "oper_type": ""},
+        {"trans_id": "4"},
+    ])
+    c = inc.classify(conform(rows), _fact(spark, [1]), spark.createDataFrame([], META_SCHEMA),
+                     store=lambda ids: stored.append(ids) or ids)
+    assert sorted(r["trans_id"] for r in stored[0].collect()) == [1, 3]
+    assert {r["trans_id"]: r["status"] for r in c.collect()} == {1: "repeat", 2: "staged", 3: "quarantined", 4: "staged"}
