@@ -26,13 +26,8 @@ CHECKED_COLUMNS = [c for c in EXTRACT_COLUMNS
 
 
 def trimmed(c: Column) -> Column:
-    """The cell without surrounding white space; NULL when nothing is left.
-
-    Trimming looks at every character, so only cells that begin or end with white
-    space (or are empty) are trimmed.
-    """
-    at_edge = [F.instr(F.lit(WHITE_SPACE), F.substring(c, i, 1)) > 0 for i in (1, -1)]
-    return F.nullif(F.when(at_edge[0] | at_edge[1], F.trim(c, F.lit(WHITE_SPACE))).otherwise(c), F.lit(""))
+    """The cell without surrounding white space; NULL when nothing is left."""
+    return F.nullif(F.trim(c, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def labels(*cases: tuple[Column, str]) -> Column:
@@ -70,7 +65,8 @@ def conform(raw: DataFrame, passthrough: tuple[str, ...] = ("source_file", "shee
 
     The work is split into projections (trim, type, flag) so
     that each expression is computed once per cell and later steps refer to
-    plain columns instead of repeating the text processing.
+    plain columns instead of repeating the text processing.  Spark compiles them into
+    one method, which Java only speeds up while it is short: keep the expressions small.
     """
     keep = [F.col(p) for p in passthrough]
     step1 = raw.select(*keep, *[trimmed(F.col(c)).alias(f"_t_{c}") for c in EXTRACT_COLUMNS])

@@ -25,7 +25,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.conform import CHECKED_COLUMNS, labels
+from ledgerlake.functions.conform import CHECKED_COLUMNS
 from ledgerlake.schemas import (
     EXTRACT_COLUMNS, NULLABLE_COLUMNS, REQUIRED_COLUMNS, TEXT_BYTE_LIMIT, TEXT_COLUMNS,
 )
@@ -38,14 +38,17 @@ def base_reasons(typed: DataFrame) -> DataFrame:
     'cast:<col>' per cast error; 'null:<col>' per required column that is
     NULL without a cast error; 'length:<col>' per text value over 255 UTF-8
     bytes.  Rows that have their reasons already keep them.
+
+    ``array_compact`` keeps this step apart from the typing before it; compiled
+    together, they make a method that is too long for Java to speed up.
     """
     if "reasons" in typed.columns:
         return typed
     failed = {c: F.col(c).isNull() & F.array_contains("cast_errors", c) for c in CHECKED_COLUMNS}
-    return typed.withColumn("reasons", labels(
-        *[(cond, f"cast:{c}") for c, cond in failed.items()],
-        *[(F.col(c).isNull() & ~failed[c] if c in failed else F.col(c).isNull(), f"null:{c}") for c in REQUIRED_COLUMNS],
-        *[(F.octet_length(c) > TEXT_BYTE_LIMIT, f"length:{c}") for c in TEXT_COLUMNS]))
+    return typed.withColumn("reasons", F.array_compact(F.array(
+        *[F.when(cond, f"cast:{c}") for c, cond in failed.items()],
+        *[F.when(F.col(c).isNull() & ~failed[c] if c in failed else F.col(c).isNull(), f"null:{c}") for c in REQUIRED_COLUMNS],
+        *[F.when(F.octet_length(c) > TEXT_BYTE_LIMIT, f"length:{c}") for c in TEXT_COLUMNS])))
 
 
 def _disagree() -> Column:

@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from helpers import feed, ts
@@ -76,3 +78,11 @@ def test_only_known_and_conflicting_ids_are_joined_to_the_rows(spark):
                      store=lambda ids: stored.append(ids) or ids)
     assert sorted(r["trans_id"] for r in stored[0].collect()) == [1, 3]
     assert {r["trans_id"]: r["status"] for r in c.collect()} == {1: "repeat", 2: "staged", 3: "quarantined", 4: "staged"}
+
+
+def test_typing_compiles_to_short_methods(spark, tmp_path, capsys):
+    """Java never speeds up a method of more than 8,000 bytes."""
+    feed(spark, [{}]).write.parquet(f"{tmp_path}/feed")
+    inc.base_reasons(conform(spark.read.parquet(f"{tmp_path}/feed"))).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
