@@ -1,4 +1,4 @@
-"""Pseudonyms for personal values, in built-in functions.
+"""Pseudonyms for personal values.
 
 A pseudonym depends on a secret, the column and the value alone, so tables masked at
 different times still fit together, and nobody without the secret can compute it.
@@ -7,14 +7,18 @@ stays as it is.
 
 Text becomes a keyed digest (HMAC-SHA-256).  Passport numbers and birth dates stay
 numbers and dates: they change places within short ranges, so a number keeps its
-length and a client about their age.  The secret is part of the query's plan; keep plans and
-event logs of masking jobs as safe as the secret itself.
+length and a client about their age.  The digests are worked out a batch of values at
+a time in Python workers; typing and checks are built-in functions.
 """
 
 from __future__ import annotations
 
 import hashlib
+import hmac
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,64 +35,104 @@ DAYS = (773, 7)
 LAST_PASSPORTS, LAST_RANGE = 9_223_372_030_000_000_000, (1024, 6_694_117)
 
 
+# Ranges whose parts are at most this long have their digests kept in tables.
+LONGEST_TABLE = 100_000
+
+
+def _shift(key: bytes, column: str, k: int, half: int) -> int:
+    digest = hmac.digest(key, f"{column}:{k}:{half}".encode(), "sha256")
+    return int.from_bytes(digest[:8], "big") >> 4
+
+
+@lru_cache(maxsize=64)
+def _shift_table(key: bytes, column: str, k: int, length: int) -> np.ndarray:
+    return np.fromiter((_shift(key, column, k, half) for half in range(length)), np.int64, length)
+
+
+def _shifts(key: bytes, column: str, k: int, halves: np.ndarray, length: int) -> np.ndarray:
+    """A secret number for each half, all below ``length``, in round ``k``."""
+    if length <= LONGEST_TABLE:
+        return _shift_table(key, column, k, length)[halves]
+    return np.array([_shift(key, column, k, half) for half in halves.tolist()], np.int64)
+
+
+def change_places(key: bytes, column: str, values: np.ndarray, size: tuple[int, int]) -> np.ndarray:
+    """Another number below a * b for each number below it.
+
+    A Feistel network puts the numbers in a secret order; each moves to the
+    place of the one after it, so none stays.
+    """
+    a, b = size
+    x, y = values // b, values % b
+    for k in range(ROUNDS):
+        into, of = (b, a) if k % 2 else (a, b)
+        x, y = y, (x + _shifts(key, column, k, y, of)) % into
+    following = (x * b + y + 1) % (a * b)
+    x, y = following // b, following % b
+    for k in reversed(range(ROUNDS)):
+        into, of = (b, a) if k % 2 else (a, b)
+        x, y = (y - _shifts(key, column, k, x, of)) % into, x
+    return x * b + y
+
+
+def _with_nulls(of: pa.Array, change) -> pa.Array:
+    """The array with its numbers changed; missing ones stay."""
+    missing = of.is_null().to_numpy(zero_copy_only=False)
+    return pa.array(change(of.fill_null(0).to_numpy(zero_copy_only=False)), pa.int64(), mask=missing)
+
+
 class Pseudonyms:
     """Expressions for the pseudonyms that belong to a secret."""
 
     def __init__(self, secret: str):
         if not secret:
             raise ValueError("pseudonyms need a secret")
-        self._key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
-
-    def _digest(self, message: Column) -> Column:
-        """The HMAC-SHA-256 of a text as hexadecimal digits."""
-        inner, outer = (F.lit(bytes(b ^ pad for b in self._key)) for pad in (0x36, 0x5C))
-        first = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
-        return F.sha2(F.concat(outer, first), 256)
+        self._key = hashlib.sha256(secret.encode()).digest()
 
-    def text(self, column: str, value: Column) -> Column:
-        """Pseudonym of a text; it is over the byte limit if the text is.  Missing
-        and blank texts stay."""
-        short = F.concat(F.lit("x"), F.substring(self._digest(F.concat(F.lit(f"{column}:"), value)), 1, DIGEST))
-        whole = F.when(F.octet_length(value) > TEXT_BYTE_LIMIT, F.repeat(short, TEXT_BYTE_LIMIT // DIGEST + 1)).otherwise(short)
-        return F.when(trimmed(value).isNull(), value).otherwise(whole)
-
-    def _moved(self, column: str, value: Column, size: tuple[int, int]) -> Column:
-        """Another number below a * b for each number below it.
+    def _name(self, column: str, value: Column) -> Column:
+        """Pseudonym of a text that is not blank; it is over the byte limit if the text is."""
+        key, prefix = self._key, f"{column}:".encode()
 
-        A Feistel network puts the numbers in a secret order; each moves to the
-        place of the one after it, so none stays.
-        """
-        a, b = size
+        def name(text: bytes) -> str:
+            short = "x" + hmac.digest(key, prefix + text, "sha256").hex()[:DIGEST]
+            return short * (TEXT_BYTE_LIMIT // DIGEST + 1) if len(text) > TEXT_BYTE_LIMIT else short
 
-        def shift(r: Column, half: Column) -> Column:
-            digest = self._digest(F.concat_ws(":", F.lit(column), r["k"].cast("string"), half.cast("string")))
-            return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+        @F.arrow_udf("string")
+        def names(texts: pa.Array) -> pa.Array:
+            distinct = texts.dictionary_encode()
+            return pa.array(map(name, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
 
-        def halves(x: Column, y: Column) -> Column:
-            return F.struct(x.cast("bigint").alias("x"), y.cast("bigint").alias("y"))
+        return names(value.cast("binary"))
 
-        rounds = [F.struct(F.lit(k).alias("k"), F.lit(b if k % 2 else a).cast("bigint").alias("m")) for k in range(ROUNDS)]
+    def text(self, column: str, value: Column) -> Column:
+        """Pseudonym of a text.  Missing and blank texts stay."""
+        return F.when(trimmed(value).isNull(), value).otherwise(self._name(column, value))
 
-        def ordered(v: Column) -> Column:
-            return F.aggregate(F.array(*rounds), halves(F.floor(v / b), v % b),
-                               lambda s, r: halves(s["y"], F.pmod(s["x"] + shift(r, s["y"]), r["m"])),
-                               lambda s: (s["x"] * b + s["y"] + 1) % (a * b))
+    def _moved(self, column: str, value: Column, size: tuple[int, int]) -> Column:
+        """``change_places`` for a column of numbers."""
+        key = self._key
 
-        def back(v: Column) -> Column:
-            return F.aggregate(F.array(*rounds[::-1]), halves(F.floor(v / b), v % b),
-                               lambda s, r: halves(F.pmod(s["y"] - shift(r, s["x"]), r["m"]), s["x"]),
-                               lambda s: s["x"] * b + s["y"])
+        @F.arrow_udf("bigint")
+        def moved(numbers: pa.Array) -> pa.Array:
+            return _with_nulls(numbers, lambda v: change_places(key, column, v, size))
 
-        # The lambda names the first result, which is used twice.
-        return F.transform(F.array(ordered(value)), back)[0]
+        return moved(value.cast("bigint"))
 
     def number(self, column: str, value: Column) -> Column:
         """Pseudonym of a number from 0 on that fits a bigint."""
-        size = PASSPORTS[0] * PASSPORTS[1]
-        within = value % size
-        last = F.lit(LAST_PASSPORTS)
-        return (F.when(value >= last, last + self._moved(column, value - last, LAST_RANGE))
-                .otherwise(value - within + self._moved(column, within, PASSPORTS)))
+        key, size = self._key, PASSPORTS[0] * PASSPORTS[1]
+
+        def change(v: np.ndarray) -> np.ndarray:
+            within, last = v % size, v >= LAST_PASSPORTS
+            out = v - within + change_places(key, column, np.where(last, 0, within), PASSPORTS)
+            out[last] = LAST_PASSPORTS + change_places(key, column, v[last] - LAST_PASSPORTS, LAST_RANGE)
+            return out
+
+        @F.arrow_udf("bigint")
+        def moved(numbers: pa.Array) -> pa.Array:
+            return _with_nulls(numbers, change)
+
+        return moved(value)
 
     def moment(self, column: str, value: Column) -> Column:
         """Pseudonym of a zone-less timestamp: another day, at the same time."""
@@ -102,18 +146,20 @@ class Pseudonyms:
         another text.  Texts that are no number are masked as texts."""
         number = F.when(value.rlike("^[0-9]+$"), value.try_cast("bigint"))
         zeros = F.regexp_extract(value, "^(0*)[0-9]", 1)
-        return F.coalesce(F.concat(zeros, self.number(column, number).cast("string")), self.text(column, value))
+        return F.coalesce(F.concat(zeros, self.number(column, number).cast("string")), self.text(column, F.when(number.isNull(), value)))
 
     def number_cell(self, column: str, cell: Column) -> Column:
         """Pseudonym of a landed cell that should hold a number."""
         text = trimmed(cell)
-        return F.coalesce(self.number(column, parse_integer(text)).cast("string"), self.text(column, text), cell)
+        number = parse_integer(text)
+        return F.coalesce(self.number(column, number).cast("string"), self._name(column, F.when(number.isNull(), text)), cell)
 
     def moment_cell(self, column: str, cell: Column) -> Column:
         """Pseudonym of a landed cell that should hold a date."""
         text = trimmed(cell)
-        return F.coalesce(self.moment(column, parse_timestamp(text)).cast("string"), self.text(column, text), cell)
+        moment = parse_timestamp(text)
+        return F.coalesce(self.moment(column, moment).cast("string"), self._name(column, F.when(moment.isNull(), text)), cell)
 
     def text_cell(self, column: str, cell: Column) -> Column:
         """Pseudonym of a landed cell of text."""
-        return F.coalesce(self.text(column, trimmed(cell)), cell)
+        return F.coalesce(self._name(column, trimmed(cell)), cell)

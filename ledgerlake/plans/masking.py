@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.pseudonyms import Pseudonyms
 from ledgerlake.schemas import STATE_TABLES
+from ledgerlake.session import ship_package
 from ledgerlake.sources.tables import persist_table, read_table, table_path
 
 # Personal columns of an extract, and those of the warehouse that are called otherwise.
@@ -22,12 +23,14 @@ STORED_AS = {"card_num": "card", "account_num": "account", "client_id": "client"
 def mask_extracts(rows: DataFrame, names: Pseudonyms) -> DataFrame:
     """Landed extract rows with pseudonyms in their personal cells.  Cells that fail
     their type or are too long still do; missing and blank ones stay."""
+    ship_package(rows.sparkSession)
     kinds = {"passport": names.number_cell, "date_of_birth": names.moment_cell}
     return rows.withColumns({c: kinds.get(c, names.text_cell)(c, rows[c]) for c in PERSONAL})
 
 
 def mask_table(table: DataFrame, names: Pseudonyms) -> DataFrame:
     """A warehouse table with pseudonyms in its personal columns."""
+    ship_package(table.sparkSession)
     kinds = {"passport": names.number_text, "date_of_birth": names.moment}
     personal = {c: STORED_AS.get(c, c) for c in table.columns if STORED_AS.get(c, c) in PERSONAL}
     return table.withColumns({c: kinds.get(p, names.text)(p, table[c]) for c, p in personal.items()})

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import BASE_ROW, feed, ts
 from ledgerlake import queries as q
+from ledgerlake.functions import pseudonyms
 from ledgerlake.functions.conform import conform
 from ledgerlake.functions.pseudonyms import DAYS, LAST_PASSPORTS, Pseudonyms
 from ledgerlake.operators.increment import base_reasons
@@ -86,3 +88,19 @@ def test_loads_of_the_copy_find_the_same_fraud(spark, data_dir):
         return [sorted(map(repr, df.collect())) for df in (found, q.feed_quarantine(spark, where))]
     before = behaviour(folder)
     assert before[0] and behaviour(target) == before
+
+
+def test_pseudonyms_stay_the_same_from_copy_to_copy(spark):
+    # Copies made earlier with this secret have these pseudonyms.
+    row = mask_extracts(feed(spark, [{}]), NAMES).first()
+    assert {c: row[c] for c in ("passport", "date_of_birth", "last_name")} == {
+        "passport": "8445223268", "date_of_birth": "1982-04-01 00:00:00", "last_name": "x2a03b85845a9362a73ef22322f9c7f3"}
+
+
+def test_a_repeated_digest_is_worked_out_once(spark, monkeypatch):
+    calls = []
+    digest = pseudonyms.hmac.digest
+    monkeypatch.setattr(pseudonyms.hmac, "digest", lambda *a: calls.append(a) or digest(*a))
+    for _ in range(3):
+        pseudonyms.change_places(b"made up for the test", "x", np.arange(5000), DAYS)
+    assert len(calls) == pseudonyms.ROUNDS // 2 * sum(DAYS)
