@@ -166,6 +166,16 @@ def classify_extracts(typed: DataFrame, fact: DataFrame, mark: datetime | None,
     return _judged(rows.join(known, ["extract_date", "trans_id"], "left").join(before, "extract_date"), typed.columns)
 
 
+def mark_copies(classified: DataFrame, typed: DataFrame, store: Callable[[DataFrame], DataFrame], *key: str) -> DataFrame:
+    """Add ``copied``: whether several clean rows of ``typed``, which has ``reasons``,
+    share the row's ``key``.  ``stage`` then leaves all others where they are.  ``store``
+    writes the few keys concerned, so that Spark knows how few they are."""
+    several = (typed.where(F.size("reasons") == 0).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+               .where("_n > 1").select(*key, F.lit(True).alias("copied")))
+    return (classified.join(store(several), list(key), "left")
+            .withColumn("copied", F.coalesce("copied", F.lit(False))))
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rows a load rejects, with all their reasons."""
     return (classified.where(F.col("status") == "quarantined")
@@ -176,11 +186,15 @@ def stage(classified: DataFrame, *keep: str) -> DataFrame:
     """One row per staged transaction id with its 20 typed columns (and those to ``keep``).
 
     Staged rows of one id are identical, so any of them represents it; the
-    de-duplication is a partial aggregation, so copies collapse map-side.
+    de-duplication is a partial aggregation, so copies collapse map-side.  After
+    ``mark_copies`` only rows that have copies go through it.
     """
-    return (classified.where(F.col("status") == "staged")
-            .select(*EXTRACT_COLUMNS, *keep)
-            .dropDuplicates(["trans_id"]))
+    columns = [*EXTRACT_COLUMNS, *keep]
+    staged = classified.where(F.col("status") == "staged")
+    if "copied" not in classified.columns:
+        return staged.select(*columns).dropDuplicates(["trans_id"])
+    return (staged.where(~F.col("copied")).select(*columns)
+            .unionByName(staged.where("copied").select(*columns).dropDuplicates(["trans_id"])))
 
 
 def increment_filter(typed: DataFrame, meta: DataFrame) -> DataFrame:

@@ -250,6 +250,7 @@ def run_load(wh: Warehouse, load: int, typed: DataFrame, run_ts: datetime,
     landed = persist_table(inc.base_reasons(typed), wh.path("landing", load))
     classified = inc.classify(landed, state.fact, state.meta,
                               store=lambda ids: persist_table(ids, wh.path("known_ids", load)))
+    classified = inc.mark_copies(classified, landed, lambda ids: persist_table(ids, wh.path("copied_ids", load)), "trans_id")
     classified = classified.withColumn("load", F.lit(load).cast("long"))
     _apply(wh, {load: label or str(load)}, before, classified, state, run_ts, params, only, exporter)
 
@@ -364,5 +365,7 @@ def load_landed(wh: Warehouse, waiting: list[str], run_ts: datetime, params: fra
     numbers = wh.spark.createDataFrame([(v, k) for k, v in labels.items()], "extract_date string, load long")
     classified = inc.classify_extracts(landed, state.fact, state.mark_value(), waiting,
                                        store=lambda ids, name: persist_table(ids, wh.path(name, first)))
+    classified = inc.mark_copies(classified, landed, lambda ids: persist_table(ids, wh.path("copied_ids", first)),
+                                 "extract_date", "trans_id")
     classified = classified.join(F.broadcast(numbers), "extract_date")
     _apply(wh, labels, before, classified, state, run_ts, params, only, exporter)

@@ -80,6 +80,16 @@ def test_only_known_and_conflicting_ids_are_joined_to_the_rows(spark):
     assert {r["trans_id"]: r["status"] for r in c.collect()} == {1: "repeat", 2: "staged", 3: "quarantined", 4: "staged"}
 
 
+def test_only_copies_are_compared_to_stage_one_of_each(spark):
+    rows = feed(spark, [{"trans_id": "1"}, {"trans_id": "2"}, {"trans_id": "2"}, {"trans_id": "2", "card": ""}, {"trans_id": "3"}])
+    typed, stored = inc.base_reasons(conform(rows)), []
+    c = inc.classify(typed, _fact(spark, []), spark.createDataFrame([], META_SCHEMA))
+    marked = inc.mark_copies(c, typed, lambda ids: stored.append(ids) or ids, "trans_id")
+    assert [r["trans_id"] for r in stored[0].collect()] == [2]
+    assert sorted(r["trans_id"] for r in marked.where("not copied").collect()) == [1, 3]
+    assert sorted(inc.stage(marked).collect()) == sorted(inc.stage(c).collect())
+
+
 def test_typing_compiles_to_short_methods(spark, tmp_path, capsys):
     """Java never speeds up a method of more than 8,000 bytes."""
     feed(spark, [{}]).write.parquet(f"{tmp_path}/feed")
